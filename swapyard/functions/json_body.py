@@ -15,6 +15,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _DECODER_ERRORS = (ValueError, RecursionError)
 
@@ -78,7 +79,13 @@ def inspect_body(text: str | None) -> tuple[list[str] | None, str | None]:
     return sorted(value.keys()), (_dump(value) if seen_duplicate else None)
 
 
-@F.pandas_udf("struct<keys:array<string>,dedup:string>")
+_INSPECTED = T.StructType([
+    T.StructField("keys", T.ArrayType(T.StringType())),
+    T.StructField("dedup", T.StringType()),
+])
+
+
+@F.pandas_udf(_INSPECTED)
 def _inspect_bodies(bodies: pd.Series) -> pd.DataFrame:
     results = [inspect_body(b) for b in bodies]
     return pd.DataFrame(
@@ -247,5 +254,6 @@ def to_utc_timestamp_ntz(x: Column) -> Column:
     hours = F.when(has_offset, part(9)).otherwise(F.lit(0))
     minutes = F.when(has_offset, part(10)).otherwise(F.lit(0))
     sign = F.when(F.regexp_extract(s, _STAMP, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    utc = F.timestampadd("MINUTE", -sign * (hours * 60 + minutes), local)
+    offset = F.make_dt_interval(F.lit(0), F.lit(0), sign * (hours * 60 + minutes), F.lit(0))
+    utc = local - offset
     return F.when(s.rlike(_STAMP) & (hours < 24) & (minutes < 60), utc)
