@@ -130,10 +130,12 @@ def choose_next(requests: DataFrame, ads: DataFrame, ranked: DataFrame | None =
     return _choose_by_rank(requests, ranked, F.when(k.isNotNull(), F.greatest(k, F.lit(0)) + 1))
 
 
-def choose_previous(requests: DataFrame, ads: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
+def choose_previous(requests: DataFrame, ads: DataFrame, ranked: DataFrame | None = None,
+                    sizes: DataFrame | None = None) -> DataFrame:
     """Rank ``min(k - 1, N)``; no answer below rank 1 or for a null k."""
     ranked = ranked_ads(ads, _needed(requests)) if ranked is None else ranked
-    sizes = group_sizes(ads.join(_needed(requests), "collection_id", "left_semi"), "collection_id")
+    if sizes is None:
+        sizes = group_sizes(ads.join(_needed(requests), "collection_id", "left_semi"), "collection_id")
     k = F.col("current_index")
     with_size = requests.join(sizes, "collection_id")
     target = F.when(k.isNotNull(), F.least(k - 1, F.col("collection_size")))
@@ -163,15 +165,19 @@ def choose_detail(requests: DataFrame) -> DataFrame:
     )
 
 
-def browse_choices(requests: DataFrame, ads: DataFrame) -> DataFrame:
-    """First, next and previous requests resolved to (request, ad, rank) with one ranking."""
-    ranked = ranked_ads(ads, _needed(requests))
+def browse_choices(requests: DataFrame, ads: DataFrame, ranked: DataFrame | None = None,
+                   sizes: DataFrame | None = None) -> DataFrame:
+    """First, next and previous requests resolved to (request, ad, rank) with one ranking.
+
+    ``ranked`` and ``sizes`` may be given precomputed (a stream ranks once at start).
+    """
+    ranked = ranked_ads(ads, _needed(requests)) if ranked is None else ranked
     first = _choose_by_rank(
         requests.where(F.col("route") == "first"), ranked,
         F.when(F.col("collection_id").isNotNull(), F.lit(1)),
     )
     nxt = choose_next(requests.where(F.col("route") == "next"), ads, ranked)
-    prev = choose_previous(requests.where(F.col("route") == "previous"), ads, ranked)
+    prev = choose_previous(requests.where(F.col("route") == "previous"), ads, ranked, sizes)
     return first.unionByName(nxt).unionByName(prev)
 
 

@@ -50,16 +50,17 @@ def offer_item(with_owner_id: bool = False) -> Column:
 
 
 def offers_by_target(details: DataFrame, with_owner_id: bool = False) -> DataFrame:
-    """Per target ad: ``offers`` (array of offer objects) and ``total_offer``.
+    """Per target ad: ``offers`` (array of offer objects, by offer id) and ``total_offer``.
 
     ``collect_list`` and ``count`` both aggregate map-side first, so an ad drawing offers
-    from everywhere is merged from per-task partial lists.
+    from everywhere is merged from per-task partial lists. The list is sorted by offer id
+    (the first struct field) so a card reads the same on every run.
     """
     return (
         details.where(F.col("target_ads_id").isNotNull())
         .groupBy("target_ads_id")
         .agg(
-            F.collect_list(offer_item(with_owner_id)).alias("offers"),
+            F.array_sort(F.collect_list(offer_item(with_owner_id))).alias("offers"),
             F.count(F.lit(1)).alias("total_offer"),
         )
     )

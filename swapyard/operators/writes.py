@@ -92,13 +92,15 @@ def insert_columns(kind: str, base: Column, now: Column) -> list[Column]:
     return [values[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
 
 
-def insert_outcomes(commands: DataFrame, kinds: list[str], table: DataFrame, now: Column) -> DataFrame:
-    """One row per command of ``kinds``: seq, outcome, reason and the stored values.
+def insert_outcomes(commands: DataFrame, kinds: list[str], table: DataFrame | None, now: Column,
+                    base: Column | None = None) -> DataFrame:
+    """One row per command of ``kinds``: seq, kind, outcome, reason and the stored values.
 
     Stored values are null for a refused command. Several kinds may share one table (goods
-    and cash offers); they share one id range because ids follow ``seq``.
+    and cash offers); they share one id range because ids follow ``seq``. ``base`` defaults
+    to the largest id of ``table``; a stream passes the value fixed when it started.
     """
-    base = next_id_base(table)
+    base = next_id_base(table) if base is None else base
     schema = SCHEMA_OF_TABLE[TABLE_OF_KIND[kinds[0]]]
     accepted = F.col("reason").isNull()
     per_kind = []
@@ -157,7 +159,8 @@ def update_offer_status(offers: DataFrame, commands: DataFrame) -> DataFrame:
     return overwrite_fields(offers, latest, ["status"])
 
 
-def _update_outcomes(commands: DataFrame, kind: str, key: str, table: DataFrame) -> DataFrame:
+def update_outcomes(commands: DataFrame, kind: str, key: str, table: DataFrame) -> DataFrame:
+    """Per command of an update ``kind``: updated, no_match (no such row) or rejected."""
     rows = commands.where(F.col("kind") == kind)
     ids = table.select(F.col("id").alias("_exists"))
     joined = rows.join(ids, F.col(key) == F.col("_exists"), "left")
@@ -202,8 +205,8 @@ def apply_log(ads: DataFrame, offers: DataFrame, activities: DataFrame,
         )
         for name, ins in inserted.items()
     ]
-    outcome_parts.append(_update_outcomes(commands, "ads.update", "path_ad_id", ads))
-    outcome_parts.append(_update_outcomes(commands, "offer.status", "offer_id", offers))
+    outcome_parts.append(update_outcomes(commands, "ads.update", "path_ad_id", ads))
+    outcome_parts.append(update_outcomes(commands, "offer.status", "offer_id", offers))
     outcomes = outcome_parts[0]
     for p in outcome_parts[1:]:
         outcomes = outcomes.unionByName(p)
