@@ -50,7 +50,8 @@ CONVERTED_COLUMNS: list[tuple[str, T.DataType]] = [
     ("created_date", T.TimestampNTZType()),
 ]
 
-_EMPTY = F.array().cast(T.ArrayType(T.StringType()))
+def _no_fields() -> Column:
+    return F.array().cast(T.ArrayType(T.StringType()))
 
 
 def _requires(field: str) -> Column:
@@ -105,7 +106,7 @@ def assess(parsed: DataFrame) -> DataFrame:
         .when(F.size("bad") > 0, F.lit("invalid_value"))
     )
     fields = (
-        F.when(~F.col("parsed"), _EMPTY)
+        F.when(~F.col("parsed"), _no_fields())
         .when(F.size("missing") > 0, F.col("missing"))
         .when(F.size("bad") > 0, F.col("bad"))
     )
