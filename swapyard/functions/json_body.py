@@ -11,12 +11,19 @@ from __future__ import annotations
 
 import decimal
 import json
+import sys
+from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The body check runs in Python workers; shipping this module's functions by value lets
+# executors run it without the package installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _DECODER_ERRORS = (ValueError, RecursionError)
 
 
@@ -109,9 +116,22 @@ def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def json_type(x: Column) -> Column:
-    """JSON type of a VARIANT value: VOID, STRING, BOOLEAN, BIGINT, DECIMAL(p,s), DOUBLE, ..."""
-    return F.schema_of_variant(x)
+@dataclass(frozen=True)
+class JsonValue:
+    """One JSON field: its VARIANT value, its JSON type name and its text form.
+
+    Jobs keep these three as columns of their own, so each is extracted once per row and
+    every check below reads the columns instead of re-reading the VARIANT.
+    """
+
+    value: Column
+    kind: Column
+    text: Column
+
+
+def json_value(x: Column) -> JsonValue:
+    """The three parts of a VARIANT field (type names: VOID, STRING, BOOLEAN, BIGINT, ...)."""
+    return JsonValue(x, F.schema_of_variant(x), F.try_variant_get(x, "$", "string"))
 
 
 def _is_number(t: Column) -> Column:
@@ -120,24 +140,24 @@ def _is_number(t: Column) -> Column:
     )
 
 
-def is_falsy(x: Column) -> Column:
+def is_falsy(j: JsonValue) -> Column:
     """JavaScript falsiness of a field: absent, JSON null, "", a numeric zero or false.
 
     ``"0"``, ``" "``, ``"false"``, negative numbers, objects and arrays are truthy.
     """
-    t = json_type(x)
+    t = j.kind
     return (
-        x.isNull()
+        j.value.isNull()
         | (t == "VOID")
-        | ((t == "STRING") & (F.try_variant_get(x, "$", "string") == ""))
-        | ((t == "BOOLEAN") & ~F.try_variant_get(x, "$", "boolean"))
-        | (_is_number(t) & (F.try_variant_get(x, "$", "double") == 0))
+        | ((t == "STRING") & (j.text == ""))
+        | ((t == "BOOLEAN") & (j.text == "false"))
+        | (_is_number(t) & (F.try_variant_get(j.value, "$", "double") == 0))
     )
 
 
-def as_text(x: Column) -> Column:
+def as_text(j: JsonValue) -> Column:
     """A text field as stored: the JSON string as sent, other values as their JSON text."""
-    return F.try_variant_get(x, "$", "string")
+    return j.text
 
 
 _INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
@@ -147,32 +167,24 @@ _PLAIN_NUMBER = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 def integer_text(s: Column) -> Column:
     """Text holding an integer, surrounding white space allowed, as bigint; else null."""
     digits = F.regexp_extract(s, _INTEGER_TEXT, 1)
-    return F.when(digits != "", _try_cast(digits, "bigint"))
-
-
-def _try_cast(c: Column, to: str) -> Column:
-    return c.try_cast(to)
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
-def to_id(x: Column) -> Column:
+def to_id(j: JsonValue) -> Column:
     """An id field as bigint: an integral JSON number or a string holding an integer.
 
     Fractions, booleans, objects, arrays, other text and values outside bigint give null.
     """
-    t = json_type(x)
-    s = F.try_variant_get(x, "$", "string")
-    as_number = F.try_variant_get(x, "$", "decimal(38,0)")
-    exact = F.try_variant_get(x, "$", "decimal(38,10)")
+    t = j.kind
+    whole = F.try_variant_get(j.value, "$", "decimal(38,0)")
+    exact = F.try_variant_get(j.value, "$", "decimal(38,10)")
     numeric = F.when(
-        (as_number.isNotNull()) & (exact == as_number.cast("decimal(38,10)")),
-        _try_cast(as_number, "bigint"),
-    )
-    from_double = F.when(
-        F.try_variant_get(x, "$", "double") == F.floor(F.try_variant_get(x, "$", "double")),
-        _try_cast(F.try_variant_get(x, "$", "double"), "bigint"),
+        whole.isNotNull() & (exact == whole.cast("decimal(38,10)")), whole.try_cast("bigint")
     )
+    d = F.try_variant_get(j.value, "$", "double")
+    from_double = F.when(d == F.floor(d), d.try_cast("bigint"))
     return (
-        F.when(t == "STRING", integer_text(s))
+        F.when(t == "STRING", integer_text(j.text))
         .when(t == "DOUBLE", from_double)
         .when(_is_number(t), numeric)
     )
@@ -181,19 +193,19 @@ def to_id(x: Column) -> Column:
 def number_text(s: Column) -> Column:
     """Text holding a decimal number (exponent allowed, white space around) as double."""
     m = F.regexp_extract(s, _PLAIN_NUMBER, 1)
-    return F.when(m != "", _try_cast(m, "double"))
+    return F.when(m != "", m.try_cast("double"))
 
 
 def _finite(d: Column) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
-def to_double(x: Column) -> Column:
+def to_double(j: JsonValue) -> Column:
     """A numeric field as double: a JSON number or a string holding a number; else null."""
-    t = json_type(x)
+    t = j.kind
     return _finite(
-        F.when(t == "STRING", number_text(F.try_variant_get(x, "$", "string"))).when(
-            _is_number(t), F.try_variant_get(x, "$", "double")
+        F.when(t == "STRING", number_text(j.text)).when(
+            _is_number(t), F.try_variant_get(j.value, "$", "double")
         )
     )
 
@@ -202,17 +214,17 @@ _DECIMAL_PARTS = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?$"
 _PRICE_LIMIT = 10**16
 
 
-def to_price(x: Column) -> Column:
+def to_price(j: JsonValue) -> Column:
     """A price as decimal(18,2): rounded to cents, halves away from zero; else null.
 
     Plain decimal text is cut to three fraction digits before rounding, which rounds exactly
     whatever digits follow; exponent forms go through decimal(38,18). Values that do not
     fit decimal(18,2) give null.
     """
-    t = json_type(x)
-    raw = F.when(t == "STRING", F.regexp_extract(
-        F.try_variant_get(x, "$", "string"), _PLAIN_NUMBER, 1
-    )).when(_is_number(t), F.try_variant_get(x, "$", "string"))
+    t = j.kind
+    raw = F.when(t == "STRING", F.regexp_extract(j.text, _PLAIN_NUMBER, 1)).when(
+        _is_number(t), j.text
+    )
     raw = F.when(raw != "", raw)
     sign = F.regexp_extract(raw, _DECIMAL_PARTS, 1)
     whole = F.regexp_extract(raw, _DECIMAL_PARTS, 2)
@@ -224,8 +236,8 @@ def to_price(x: Column) -> Column:
         F.lit("."),
         F.rpad(F.substring(frac, 1, 3), 3, "0"),
     )
-    exact3 = _try_cast(cut, "decimal(38,3)")
-    other = _try_cast(raw, "decimal(38,18)")
+    exact3 = cut.try_cast("decimal(38,3)")
+    other = raw.try_cast("decimal(38,18)")
     value = F.when(plain, F.round(exact3, 2)).otherwise(F.round(other, 2))
     return F.when(F.abs(value) < F.lit(_PRICE_LIMIT), value.cast("decimal(18,2)"))
 
@@ -236,13 +248,13 @@ _STAMP = (
 )
 
 
-def to_utc_timestamp_ntz(x: Column) -> Column:
+def to_utc_timestamp_ntz(j: JsonValue) -> Column:
     """A JSON string ``YYYY-MM-DD[T| ]HH:MM:SS[Z|±HH:MM]`` as a UTC timestamp_ntz; else null.
 
     No offset means UTC. Impossible dates or times and offsets beyond 23:59 give null. The
     parts are assembled directly, so the session time zone plays no part.
     """
-    s = F.when(json_type(x) == "STRING", F.try_variant_get(x, "$", "string"))
+    s = F.when(j.kind == "STRING", j.text)
 
     def part(i: int) -> Column:
         return F.regexp_extract(s, _STAMP, i).cast("int")

@@ -75,31 +75,40 @@ def assess(parsed: DataFrame) -> DataFrame:
     """Validate and convert every parsed command in one pass.
 
     Input: ``seq``, ``kind``, ``path_id``, ``parsed`` and ``v`` (see
-    :func:`swapyard.sources.commands.parse_bodies`). Output: the command's ``seq``, ``kind``,
-    ``received_at``, ``parsed``, ``missing`` and ``bad`` field lists, the first failing
-    ``reason`` (null when valid) with its ``fields``, and every field converted to its column
-    type. A converted field is null when absent, not required by the kind, or not convertible.
+    :func:`swapyard.sources.commands.parse_bodies`). Output: the command's columns, the
+    ``missing`` and ``bad`` field lists, the first failing ``reason`` (null when valid) with
+    its ``fields``, and every field converted to its column type. A converted field is null
+    when absent, not required by the kind, or not convertible.
+
+    Each field's VARIANT value, JSON type and text are first extracted into columns of their
+    own, so the checks read them once per row and the plan stays small.
     """
-    x = {f: jb.field(F.col("v"), f) for f in ALL_FIELDS}
+    extracted = parsed.select("*", *[jb.field(F.col("v"), f).alias(f"_x_{f}") for f in ALL_FIELDS])
+    described = extracted.select(
+        "*",
+        *[c for f in ALL_FIELDS for c in (
+            F.schema_of_variant(f"_x_{f}").alias(f"_t_{f}"),
+            F.try_variant_get(f"_x_{f}", "$", "string").alias(f"_s_{f}"),
+        )],
+    )
+    x = {f: jb.JsonValue(F.col(f"_x_{f}"), F.col(f"_t_{f}"), F.col(f"_s_{f}")) for f in ALL_FIELDS}
     missing = F.array_compact(
         F.array(*[F.when(_requires(f) & jb.is_falsy(x[f]), F.lit(f)) for f in ALL_FIELDS])
     )
-    staged = parsed.withColumn("missing", F.when(F.col("parsed"), missing))
+    staged = described.withColumn("missing", F.when(F.col("parsed"), missing))
     checked = F.col("parsed") & (F.size("missing") == 0)
-    converted = {
-        f: F.when(checked & _requires(f), _convert(f, x[f])) for f in ALL_FIELDS
-    }
+    converted = {f: F.when(checked & _requires(f), _convert(f, x[f])) for f in ALL_FIELDS}
     is_update = F.col("kind") == "ads.update"
     converted["path_ad_id"] = F.when(checked & is_update, jb.integer_text(F.col("path_id")))
+    staged = staged.select("*", *[converted[f].alias(f) for f in sorted(converted)])
     needs_conversion = [f for f in ALL_FIELDS if f not in TEXT_FIELDS]
     bad_items = sorted(
-        [(f, F.when(_requires(f) & converted[f].isNull(), F.lit(f))) for f in needs_conversion]
-        + [("path_id", F.when(is_update & converted["path_ad_id"].isNull(), F.lit("path_id")))]
+        [(f, F.when(_requires(f) & F.col(f).isNull(), F.lit(f))) for f in needs_conversion]
+        + [("path_id", F.when(is_update & F.col("path_ad_id").isNull(), F.lit("path_id")))]
+    )
+    staged = staged.withColumn(
+        "bad", F.when(checked, F.array_compact(F.array(*[e for _, e in bad_items])))
     )
-    bad = F.when(checked, F.array_compact(F.array(*[e for _, e in bad_items])))
-    staged = staged.select(
-        "*", *[converted[f].alias(f) for f in sorted(converted)]
-    ).withColumn("bad", bad)
     reason = (
         F.when(~F.col("parsed"), F.lit("malformed_json"))
         .when(F.size("missing") > 0, F.lit("missing_field"))
@@ -110,7 +119,8 @@ def assess(parsed: DataFrame) -> DataFrame:
         .when(F.size("missing") > 0, F.col("missing"))
         .when(F.size("bad") > 0, F.col("bad"))
     )
-    return staged.withColumn("reason", reason).withColumn("fields", fields).drop("v")
+    internal = [f"_{p}_{f}" for f in ALL_FIELDS for p in ("x", "t", "s")]
+    return staged.withColumn("reason", reason).withColumn("fields", fields).drop("v", *internal)
 
 
 def required_field_report(assessed: DataFrame) -> DataFrame:
