@@ -110,13 +110,14 @@ def _choose_by_rank(requests: DataFrame, ranked: DataFrame, target: F.Column) ->
     return joined.select("request_id", "route", "viewer_id", "id", "row_num")
 
 
-def _needed(requests: DataFrame) -> DataFrame:
+def needed_collections(requests: DataFrame) -> DataFrame:
+    """Distinct non-null collections named by ``requests``."""
     return requests.where(F.col("collection_id").isNotNull()).select("collection_id").distinct()
 
 
 def choose_first(requests: DataFrame, ads: DataFrame) -> DataFrame:
     """Rank 1 of the requested collection, from the per-collection heads."""
-    heads = collection_heads(ads.join(_needed(requests), "collection_id", "left_semi"))
+    heads = collection_heads(ads.join(needed_collections(requests), "collection_id", "left_semi"))
     reqs = requests.where(F.col("collection_id").isNotNull())
     return reqs.join(heads.select("collection_id", "id"), "collection_id").select(
         "request_id", "route", "viewer_id", "id", F.lit(1).cast("bigint").alias("row_num")
@@ -125,7 +126,7 @@ def choose_first(requests: DataFrame, ads: DataFrame) -> DataFrame:
 
 def choose_next(requests: DataFrame, ads: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
     """Rank ``max(k, 0) + 1``; no answer beyond the collection's end or for a null k."""
-    ranked = ranked_ads(ads, _needed(requests)) if ranked is None else ranked
+    ranked = ranked_ads(ads, needed_collections(requests)) if ranked is None else ranked
     k = F.col("current_index")
     return _choose_by_rank(requests, ranked, F.when(k.isNotNull(), F.greatest(k, F.lit(0)) + 1))
 
@@ -133,9 +134,9 @@ def choose_next(requests: DataFrame, ads: DataFrame, ranked: DataFrame | None =
 def choose_previous(requests: DataFrame, ads: DataFrame, ranked: DataFrame | None = None,
                     sizes: DataFrame | None = None) -> DataFrame:
     """Rank ``min(k - 1, N)``; no answer below rank 1 or for a null k."""
-    ranked = ranked_ads(ads, _needed(requests)) if ranked is None else ranked
+    ranked = ranked_ads(ads, needed_collections(requests)) if ranked is None else ranked
     if sizes is None:
-        sizes = group_sizes(ads.join(_needed(requests), "collection_id", "left_semi"), "collection_id")
+        sizes = group_sizes(ads.join(needed_collections(requests), "collection_id", "left_semi"), "collection_id")
     k = F.col("current_index")
     with_size = requests.join(sizes, "collection_id")
     target = F.when(k.isNotNull(), F.least(k - 1, F.col("collection_size")))
@@ -148,7 +149,7 @@ def choose_next_as_written(requests: DataFrame, ads: DataFrame) -> DataFrame:
     Its query keeps ranks above k, re-sorts them oldest first and takes one row, so it
     returns the collection's last ad rather than the one after k.
     """
-    tails = collection_tails(ads.join(_needed(requests), "collection_id", "left_semi"))
+    tails = collection_tails(ads.join(needed_collections(requests), "collection_id", "left_semi"))
     reqs = requests.where(F.col("current_index").isNotNull())
     joined = reqs.join(tails.withColumnRenamed("id", "_tail"), "collection_id")
     return joined.where(F.col("current_index") < F.col("collection_size")).select(
@@ -171,7 +172,7 @@ def browse_choices(requests: DataFrame, ads: DataFrame, ranked: DataFrame | None
 
     ``ranked`` and ``sizes`` may be given precomputed (a stream ranks once at start).
     """
-    ranked = ranked_ads(ads, _needed(requests)) if ranked is None else ranked
+    ranked = ranked_ads(ads, needed_collections(requests)) if ranked is None else ranked
     first = _choose_by_rank(
         requests.where(F.col("route") == "first"), ranked,
         F.when(F.col("collection_id").isNotNull(), F.lit(1)),
@@ -193,7 +194,7 @@ def unmatched_requests(requests: DataFrame, ads: DataFrame) -> DataFrame:
     Decided from collection sizes and ad existence alone, without building any card.
     """
     reqs = distinct_requests(requests, CARD_ROUTES)
-    sizes = group_sizes(ads.join(_needed(reqs), "collection_id", "left_semi"), "collection_id")
+    sizes = group_sizes(ads.join(needed_collections(reqs), "collection_id", "left_semi"), "collection_id")
     found_ads = ads.select(F.col("id").alias("_found")).join(
         reqs.where(F.col("ads_id").isNotNull()).select(F.col("ads_id").alias("_found")).distinct(),
         "_found", "left_semi",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from swapyard.functions.images import image_count, split_image_urls
 from swapyard.operators import browse, cards, integrity, listings, offers
 from swapyard.operators.ranking import newest_first, rank_within
+from swapyard.sources.storage import materialize
 from swapyard.sources.tables import load_market, read_named, snapshot_counts
 
 
@@ -129,13 +130,14 @@ def ad_detail(spark: SparkSession, base: str) -> DataFrame:
     """Detail requests answered with the ad's card for the viewer."""
     m = _market(spark, base)
     reqs = browse.distinct_requests(_requests(spark, base), ["detail"])
-    return browse.card_answers(m, browse.choose_detail(reqs))
+    return browse.card_answers(m, materialize(browse.choose_detail(reqs)))
 
 
 def _first(spark, base, as_written: bool) -> DataFrame:
     m = _market(spark, base)
     reqs = browse.distinct_requests(_requests(spark, base), ["first"])
-    return browse.card_answers(m, browse.choose_first(reqs, m.ads), seller_name_from_ad=as_written)
+    chosen = materialize(browse.choose_first(reqs, m.ads))
+    return browse.card_answers(m, chosen, seller_name_from_ad=as_written)
 
 
 def first_ad(spark: SparkSession, base: str) -> DataFrame:
@@ -152,20 +154,22 @@ def next_ad(spark: SparkSession, base: str) -> DataFrame:
     """Next requests answered with the card right after position k."""
     m = _market(spark, base)
     reqs = browse.distinct_requests(_requests(spark, base), ["next"])
-    return browse.card_answers(m, browse.choose_next(reqs, m.ads))
+    return browse.card_answers(m, materialize(browse.choose_next(reqs, m.ads)))
 
 
 def next_ad_as_written(spark: SparkSession, base: str) -> DataFrame:
     """Next requests as the original route answers them: the oldest ad while k < N."""
     m = _market(spark, base)
     reqs = browse.distinct_requests(_requests(spark, base), ["next"])
-    return browse.card_answers(m, browse.choose_next_as_written(reqs, m.ads), seller_name_from_ad=True)
+    chosen = materialize(browse.choose_next_as_written(reqs, m.ads))
+    return browse.card_answers(m, chosen, seller_name_from_ad=True)
 
 
 def _previous(spark, base, as_written: bool) -> DataFrame:
     m = _market(spark, base)
     reqs = browse.distinct_requests(_requests(spark, base), ["previous"])
-    return browse.card_answers(m, browse.choose_previous(reqs, m.ads), seller_name_from_ad=as_written)
+    chosen = materialize(browse.choose_previous(reqs, m.ads))
+    return browse.card_answers(m, chosen, seller_name_from_ad=as_written)
 
 
 def previous_ad(spark: SparkSession, base: str) -> DataFrame:
@@ -182,7 +186,9 @@ def browse_cards(spark: SparkSession, base: str) -> DataFrame:
     """A mixed log of first, next and previous requests answered in one job."""
     m = _market(spark, base)
     reqs = browse.distinct_requests(_requests(spark, base), browse.BROWSE_ROUTES)
-    return browse.card_answers(m, browse.browse_choices(reqs, m.ads), with_route=True)
+    ranked = materialize(browse.ranked_ads(m.ads, browse.needed_collections(reqs)))
+    chosen = materialize(browse.browse_choices(reqs, m.ads, ranked=ranked))
+    return browse.card_answers(m, chosen, with_route=True)
 
 
 def unmatched_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,3 +31,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder name under the shared root that no other run uses."""
     return f"{shared_root(spark)}/swapyard/{label}-{uuid.uuid4().hex[:16]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small, narrow intermediate results (ranks, chosen ads) that several branches
+    of a plan read: each branch then scans the stored rows instead of recomputing them, and
+    a lost executor does not force the upstream sorts and shuffles to run again.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

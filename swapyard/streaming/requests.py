@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swapyard.operators import browse
 from swapyard.operators.ranking import group_sizes
+from swapyard.sources.storage import materialize
 from swapyard.sources.tables import Market
 from swapyard.streaming.io import run_available, write_batch
 
@@ -24,7 +25,7 @@ def answer_details(requests: DataFrame, market: Market, output: str, checkpoint:
     """Answer detail requests as they arrive; cards go to ``<output>/answers``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cards = browse.card_answers(market, browse.choose_detail(batch))
+        cards = browse.card_answers(market, materialize(browse.choose_detail(batch)))
         write_batch(cards, output, "answers", batch_id)
 
     return run_available(_distinct(requests, ["detail"]), handle, checkpoint)
@@ -42,7 +43,7 @@ def answer_browsing(requests: DataFrame, market: Market, output: str, checkpoint
     sizes = spark.read.parquet(sizes_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        chosen = browse.browse_choices(batch, market.ads, ranked=ranked, sizes=sizes)
+        chosen = materialize(browse.browse_choices(batch, market.ads, ranked=ranked, sizes=sizes))
         write_batch(browse.card_answers(market, chosen, with_route=True), output, "answers", batch_id)
 
     return run_available(_distinct(requests, browse.BROWSE_ROUTES), handle, checkpoint)
