@@ -47,17 +47,25 @@ def parsed_command_log(commands: DataFrame) -> DataFrame:
 def read_command_lines(spark: SparkSession, path: str) -> DataFrame:
     """Commands stored as JSON Lines, one object per line holding the write-log columns.
 
-    A line that is not a JSON object carrying a ``seq`` cannot be placed in the log; it comes
-    back with null ``seq`` and its raw text in ``body`` so callers can quarantine it.
+    A line that is not a JSON object carrying ``seq``, ``kind``, ``body`` and
+    ``received_at`` cannot be placed in the log; it comes back with every column null but
+    ``body``, which holds the raw line, so callers can quarantine it.
     """
     lines = spark.read.text(path)
     parsed = lines.select(
         F.col("value").alias("_line"),
-        F.from_json("value", WRITE_COMMANDS.simpleString(), {"mode": "PERMISSIVE"}).alias("_c"),
+        F.from_json(
+            "value", WRITE_COMMANDS, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+        ).alias("_c"),
+    )
+    placed = (
+        F.col("_c.seq").isNotNull() & F.col("_c.kind").isNotNull()
+        & F.col("_c.body").isNotNull() & F.col("_c.received_at").isNotNull()
     )
     return parsed.select(
-        F.col("_c.seq").alias("seq"), F.col("_c.kind").alias("kind"),
-        F.col("_c.path_id").alias("path_id"),
-        F.when(F.col("_c.seq").isNotNull(), F.col("_c.body")).otherwise(F.col("_line")).alias("body"),
-        F.col("_c.received_at").alias("received_at"),
+        F.when(placed, F.col("_c.seq")).alias("seq"),
+        F.when(placed, F.col("_c.kind")).alias("kind"),
+        F.when(placed, F.col("_c.path_id")).alias("path_id"),
+        F.when(placed, F.col("_c.body")).otherwise(F.col("_line")).alias("body"),
+        F.when(placed, F.col("_c.received_at")).alias("received_at"),
     )
