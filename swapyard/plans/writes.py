@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from swapyard.functions.clock import resolve_now, timestamp_literal
 from swapyard.operators import validation, writes
 from swapyard.sources.commands import distinct_commands, parse_bodies, parsed_command_log
-from swapyard.sources.storage import new_run_dir
+from swapyard.sources.storage import materialize, new_run_dir
 from swapyard.sources.tables import read_named
 
 OFFER_OUTCOME_COLUMNS = [
@@ -38,11 +38,20 @@ def _raw_commands(spark: SparkSession, base: str, kinds: Sequence[str] | None) -
     return raw if kinds is None else raw.where(F.col("kind").isin(list(kinds)))
 
 
-def checked_commands(spark: SparkSession, base: str, kinds: Sequence[str] | None = None) -> DataFrame:
-    """Commands of ``kinds`` (all when None), one per seq, parsed and checked; not written."""
+def _assessed(spark: SparkSession, base: str, kinds: Sequence[str] | None) -> DataFrame:
     return validation.assess(parse_bodies(distinct_commands(_raw_commands(spark, base, kinds))))
 
 
+def checked_commands(spark: SparkSession, base: str, kinds: Sequence[str] | None = None) -> DataFrame:
+    """Commands of ``kinds`` (all when None), one per seq, parsed and checked.
+
+    The result is materialized in the shared checkpoint folder: the body check runs once
+    per command, and filters on the outcome read stored columns instead of being rewritten
+    into copies of the whole check expression.
+    """
+    return materialize(_assessed(spark, base, kinds))
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -50,7 +59,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 def stage_commands(spark: SparkSession, base: str, run: str, kinds: Sequence[str] | None = None) -> DataFrame:
     """Check commands once and keep the result in ``run``/commands for all later steps."""
-    return _write(checked_commands(spark, base, kinds), f"{run}/commands")
+    return _write(_assessed(spark, base, kinds), f"{run}/commands")
 
 
 def quarantine(commands: DataFrame, run: str) -> DataFrame:
