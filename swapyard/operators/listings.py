@@ -40,9 +40,17 @@ def active_listings(market: Market, ads: DataFrame | None = None) -> DataFrame:
 
 
 def catalogue(market: Market, by: str, ads: DataFrame | None = None) -> DataFrame:
-    """Listings numbered by ``position`` within each ``by`` value (seller or collection)."""
-    ranked = rank_within(active_listings(market, ads), [by], newest_first(), "position")
-    return ranked.select("position", *LISTING_COLUMNS)
+    """Listings numbered by ``position`` within each ``by`` value (seller or collection).
+
+    Only (id, key, date) go through the ranking's shuffles; the wide listing rows (long
+    descriptions) are shuffled once, to meet their positions by id.
+    """
+    listed = active_listings(market, ads)
+    ranks = rank_within(
+        listed.select("id", by, "created_date"), [by], newest_first(), "position"
+    ).select(F.col("id").alias("_ranked_id"), "position")
+    joined = listed.join(ranks, F.col("id") == F.col("_ranked_id"))
+    return joined.select("position", *LISTING_COLUMNS)
 
 
 def requested_keys(requests: DataFrame, route: str, key: str) -> DataFrame:
