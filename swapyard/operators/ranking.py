@@ -7,9 +7,10 @@ Each partition numbers its rows in sorted order; a small per-(partition, group)
 says how many rows of the same group lie in earlier partitions, and that offset is added.
 
 The numbering uses ``monotonically_increasing_id``, whose upper bits are the partition index
-and lower bits the row index inside the partition. The range shuffle has a fixed number of
-partitions, so adaptive execution never coalesces it, and a recomputed partition yields the
-same rows in the same sorted order (the order keys end with a unique id).
+and lower bits the row index inside the partition. The numbered rows are written once to the
+shared folder and read back, so the counts and the positions come from the very same
+numbering; the range shuffle has a fixed number of partitions, so adaptive execution never
+coalesces it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swapyard.sources.storage import materialize
+
 _LOCAL_BITS = 33
 
 
@@ -43,6 +46,7 @@ def rank_within(
 
     ``order`` must be a total order within each group (end it with a unique key). With no
     ``by`` columns the position is global. Null group values form a group of their own.
+    Pass narrow rows: they are written once to the shared folder on the way.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,6 +63,7 @@ def rank_within(
     group = by or ["_all"]
     if not by:
         tagged = tagged.withColumn("_all", F.lit(0))
+    tagged = materialize(tagged, "ranking")
     stats = tagged.groupBy("_part", *group).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

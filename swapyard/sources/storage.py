@@ -33,12 +33,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/swapyard/{label}-{uuid.uuid4().hex[:16]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Compute ``df`` once into a new folder under the shared root and read it back.
 
-    Used for small, narrow intermediate results (ranks, chosen ads) that several branches
-    of a plan read: each branch then scans the stored rows instead of recomputing them, and
-    a lost executor does not force the upstream sorts and shuffles to run again.
+    Used for narrow intermediate results (ranks, chosen ads, checked commands) that several
+    branches of a plan read: each branch scans the same stored rows instead of recomputing
+    them, the lineage is cut, and a lost executor does not force the upstream sorts and
+    shuffles to run again.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
