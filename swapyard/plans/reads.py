@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapyard.functions.images import image_count, split_image_urls
-from swapyard.operators import browse, cards, integrity, listings, offers
+from swapyard.operators import browse, cards, integrity, listings, offers, summaries
 from swapyard.operators.ranking import newest_first, rank_within
 from swapyard.sources.storage import materialize
 from swapyard.sources.tables import load_market, read_named, snapshot_counts
@@ -199,3 +199,13 @@ def unmatched_requests(spark: SparkSession, base: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
     """Rows whose reference points at no row of the referenced table."""
     return integrity.dangling_references(_market(spark, base))
+
+
+def seller_offer_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per seller: ads, Active ads, offers received and accepted offers received."""
+    return summaries.seller_offer_summary(_market(spark, base))
+
+
+def collection_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Per collection: ads, offers received, interactions and distinct interacting users."""
+    return summaries.collection_demand(_market(spark, base))
