@@ -144,10 +144,11 @@ def choose_previous(requests: DataFrame, ads: DataFrame, ranked: DataFrame | Non
 
 
 def choose_next_as_written(requests: DataFrame, ads: DataFrame) -> DataFrame:
-    """The original next route: the oldest ad (rank N) whenever ``k < N``, negative k too.
+    """Compatibility "next": the oldest ad (rank N) whenever ``k < N``, negative k too.
 
-    Its query keeps ranks above k, re-sorts them oldest first and takes one row, so it
-    returns the collection's last ad rather than the one after k.
+    Legacy clients were answered by keeping the ranks above k, re-sorting them oldest first
+    and taking one row, which yields the collection's last ad rather than the one after k.
+    This mode reproduces those answers.
     """
     tails = collection_tails(ads.join(needed_collections(requests), "collection_id", "left_semi"))
     reqs = requests.where(F.col("current_index").isNotNull())

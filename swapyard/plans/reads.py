@@ -158,7 +158,7 @@ def next_ad(spark: SparkSession, base: str) -> DataFrame:
 
 
 def next_ad_as_written(spark: SparkSession, base: str) -> DataFrame:
-    """Next requests as the original route answers them: the oldest ad while k < N."""
+    """Next requests in compatibility mode: the collection's oldest ad while k < N."""
     m = _market(spark, base)
     reqs = browse.distinct_requests(_requests(spark, base), ["next"])
     chosen = materialize(browse.choose_next_as_written(reqs, m.ads))
