@@ -12,9 +12,17 @@ from swapyard.functions.json_body import body_variant, inspect_bodies
 from swapyard.schemas import WRITE_COMMANDS
 
 
-def distinct_commands(commands: DataFrame) -> DataFrame:
-    """One row per seq with ``copies``, the number of times it was delivered."""
-    return commands.groupBy("seq").agg(
+def distinct_commands(commands: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """One row per seq with ``copies``, the number of times it was delivered.
+
+    The log is hash-partitioned on ``seq`` into a fixed number of partitions (the session's
+    shuffle partitions by default) and grouped within them. The body check that follows is
+    CPU work per command; a fixed partition count keeps it spread over that many tasks
+    instead of letting adaptive execution merge a small log into a single task.
+    """
+    spark = commands.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return commands.repartition(n, "seq").groupBy("seq").agg(
         F.first("kind").alias("kind"),
         F.first("path_id").alias("path_id"),
         F.first("received_at").alias("received_at"),
