@@ -111,13 +111,10 @@ def stream_log(commands: DataFrame, ads: DataFrame, offers: DataFrame, activitie
         spark = batch.sparkSession
         staged = _stage(batch, output, batch_id)
         now = write_time()
-        inserted = {}
-        for name in tables:
-            path = write_batch(
-                writes.insert_outcomes(staged, kinds_of[name], None, now, base=bases[name]),
-                output, f"inserted_{name}", batch_id,
-            )
-            inserted[name] = spark.read.parquet(path)
+        inserted = {
+            name: writes.insert_outcomes(staged, kinds_of[name], None, now, base=bases[name])
+            for name in tables
+        }
         parts = [
             inserted[name].select(
                 "seq", "kind", "outcome", "reason", F.lit(name).alias("table_name"),
