@@ -15,23 +15,21 @@ from swapyard.schemas import WRITE_COMMANDS
 def distinct_commands(commands: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """One row per seq with ``copies``, the number of times it was delivered.
 
-    Copies are collapsed by an aggregation that combines map-side, so a command delivered
-    a million times is reduced inside each task before the shuffle. The distinct commands
-    are then hash-partitioned on ``seq`` into a fixed number of partitions (the session's
-    shuffle partitions by default): the body check that follows is CPU work per command,
-    and a fixed count keeps it spread over that many tasks instead of letting adaptive
-    execution merge a small log into one.
+    Rows sharing a seq are exact copies, so grouping on all columns collapses them; the
+    hash aggregation combines map-side, so a command delivered a million times is reduced
+    inside each task before the shuffle. The distinct commands are then hash-partitioned on
+    ``seq`` into a fixed number of partitions (the session's shuffle partitions by default):
+    the body check that follows is CPU work per command, and a fixed count keeps it spread
+    over that many tasks instead of letting adaptive execution merge a small log into one.
     """
     spark = commands.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = commands.groupBy("seq").agg(
-        F.first("kind").alias("kind"),
-        F.first("path_id").alias("path_id"),
-        F.first("received_at").alias("received_at"),
-        F.first("body").alias("body"),
-        F.count(F.lit(1)).alias("copies"),
+    distinct = commands.groupBy("seq", "kind", "path_id", "received_at", "body").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    return distinct.repartition(n, "seq").select(
+        "seq", "kind", "path_id", "received_at", "body", "copies"
     )
-    return distinct.repartition(n, "seq")
 
 
 def parse_bodies(commands: DataFrame) -> DataFrame:
