@@ -26,8 +26,12 @@ BROWSE_ROUTES = ("first", "next", "previous")
 
 
 def distinct_requests(requests: DataFrame, routes: Sequence[str]) -> DataFrame:
-    """Requests of the given routes, one per request_id (repeated deliveries are copies)."""
-    return requests.where(F.col("route").isin(list(routes))).dropDuplicates(["request_id"])
+    """Requests of the given routes, one per request_id.
+
+    Repeated deliveries are exact copies, so a plain ``distinct`` collapses them with a hash
+    aggregation that combines map-side, however often one request was delivered.
+    """
+    return requests.where(F.col("route").isin(list(routes))).distinct()
 
 
 def _recency_key() -> F.Column:
