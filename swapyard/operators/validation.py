@@ -12,6 +12,7 @@ All checks are column expressions over the parsed body, evaluated in one project
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,56 +72,80 @@ def _convert(field: str, x: Column) -> Column:
     return jb.as_text(x)
 
 
-def assess(parsed: DataFrame) -> DataFrame:
-    """Validate and convert every parsed command in one pass.
+_EXPRESSIONS: dict = {}
 
-    Input: ``seq``, ``kind``, ``path_id``, ``parsed`` and ``v`` (see
-    :func:`swapyard.sources.commands.parse_bodies`). Output: the command's columns, the
-    ``missing`` and ``bad`` field lists, the first failing ``reason`` (null when valid) with
-    its ``fields``, and every field converted to its column type. A converted field is null
-    when absent, not required by the kind, or not convertible.
 
-    Each field's VARIANT value, JSON type and text are first extracted into columns of their
-    own, so the checks read them once per row and the plan stays small.
+def _check_expressions() -> dict:
+    """The check's column expressions, built once per SparkContext and then reused.
+
+    Building them takes thousands of calls into the JVM; the expressions themselves are
+    plain unresolved trees, so every job in the same context can share them.
     """
-    extracted = parsed.select("*", *[jb.field(F.col("v"), f).alias(f"_x_{f}") for f in ALL_FIELDS])
-    described = extracted.select(
-        "*",
-        *[c for f in ALL_FIELDS for c in (
+    sc = SparkContext._active_spark_context
+    cached = _EXPRESSIONS.get("checks")
+    if cached is not None and cached[0] is sc:
+        return cached[1]
+    x = {f: jb.JsonValue(F.col(f"_x_{f}"), F.col(f"_t_{f}"), F.col(f"_s_{f}")) for f in ALL_FIELDS}
+    exprs: dict = {
+        "extract": [jb.field(F.col("v"), f).alias(f"_x_{f}") for f in ALL_FIELDS],
+        "describe": [c for f in ALL_FIELDS for c in (
             F.schema_of_variant(f"_x_{f}").alias(f"_t_{f}"),
             F.try_variant_get(f"_x_{f}", "$", "string").alias(f"_s_{f}"),
         )],
-    )
-    x = {f: jb.JsonValue(F.col(f"_x_{f}"), F.col(f"_t_{f}"), F.col(f"_s_{f}")) for f in ALL_FIELDS}
-    missing = F.array_compact(
-        F.array(*[F.when(_requires(f) & jb.is_falsy(x[f]), F.lit(f)) for f in ALL_FIELDS])
-    )
-    staged = described.withColumn("missing", F.when(F.col("parsed"), missing))
+        "missing": F.when(F.col("parsed"), F.array_compact(
+            F.array(*[F.when(_requires(f) & jb.is_falsy(x[f]), F.lit(f)) for f in ALL_FIELDS])
+        )),
+    }
     checked = F.col("parsed") & (F.size("missing") == 0)
     converted = {f: F.when(checked & _requires(f), _convert(f, x[f])) for f in ALL_FIELDS}
     is_update = F.col("kind") == "ads.update"
     converted["path_ad_id"] = F.when(checked & is_update, jb.integer_text(F.col("path_id")))
-    staged = staged.select("*", *[converted[f].alias(f) for f in sorted(converted)])
+    exprs["converted"] = [converted[f].alias(f) for f in sorted(converted)]
     needs_conversion = [f for f in ALL_FIELDS if f not in TEXT_FIELDS]
     bad_items = sorted(
         [(f, F.when(_requires(f) & F.col(f).isNull(), F.lit(f))) for f in needs_conversion]
         + [("path_id", F.when(is_update & F.col("path_ad_id").isNull(), F.lit("path_id")))]
     )
-    staged = staged.withColumn(
-        "bad", F.when(checked, F.array_compact(F.array(*[e for _, e in bad_items])))
-    )
-    reason = (
+    exprs["bad"] = F.when(checked, F.array_compact(F.array(*[e for _, e in bad_items])))
+    exprs["reason"] = (
         F.when(~F.col("parsed"), F.lit("malformed_json"))
         .when(F.size("missing") > 0, F.lit("missing_field"))
         .when(F.size("bad") > 0, F.lit("invalid_value"))
     )
-    fields = (
+    exprs["fields"] = (
         F.when(~F.col("parsed"), _no_fields())
         .when(F.size("missing") > 0, F.col("missing"))
         .when(F.size("bad") > 0, F.col("bad"))
     )
+    _EXPRESSIONS["checks"] = (sc, exprs)
+    return exprs
+
+
+def assess(parsed: DataFrame) -> DataFrame:
+    """Validate and convert every parsed command in one pass.
+
+    Input: ``seq``, ``kind``, ``path_id``, ``parsed`` and ``v`` (see
+    :func:`swapyard.sources.commands.parse_bodies`). Output: the command's columns, the
+    ``missing`` and ``bad`` field lists, the first failing ``reason`` (null when valid) with
+    its ``fields``, and every field converted to its column type. A converted field is null
+    when absent, not required by the kind, or not convertible.
+
+    Each field's VARIANT value, JSON type and text are first extracted into columns of their
+    own, so the checks read them once per row and the plan stays small.
+    """
+    e = _check_expressions()
+    staged = (
+        parsed.select("*", *e["extract"])
+        .select("*", *e["describe"])
+        .withColumn("missing", e["missing"])
+    )
+    staged = staged.select("*", *e["converted"]).withColumn("bad", e["bad"])
     internal = [f"_{p}_{f}" for f in ALL_FIELDS for p in ("x", "t", "s")]
-    return staged.withColumn("reason", reason).withColumn("fields", fields).drop("v", *internal)
+    return (
+        staged.withColumn("reason", e["reason"])
+        .withColumn("fields", e["fields"])
+        .drop("v", *internal)
+    )
 
 
 def required_field_report(assessed: DataFrame) -> DataFrame:
