@@ -1,7 +1,10 @@
 """The request log as a stream: card requests answered against a fixed snapshot.
 
-Ranks are computed once when the stream starts and kept in ``<output>/ranks``; every
-micro-batch joins its requests to them, so all batches see one order, ties included.
+Everything that depends on the snapshot alone is computed once when the stream starts and
+kept under ``<output>``: the viewer-independent card parts of every ad (``card_parts``), the
+distinct (user, ad) interaction pairs (``like_pairs``) and, for browsing, the ranks and
+collection sizes. Each micro-batch then only joins its requests to these stored tables; no
+batch re-groups the offer or activity tables, and all batches see one order, ties included.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swapyard.operators import browse
+from swapyard.operators import browse, cards
 from swapyard.operators.ranking import group_sizes
 from swapyard.sources.storage import materialize
 from swapyard.sources.tables import Market
@@ -21,12 +24,23 @@ def _distinct(requests: DataFrame, routes) -> DataFrame:
     return requests.where(F.col("route").isin(list(routes))).dropDuplicates(["request_id"])
 
 
+def _serving_tables(market: Market, output: str) -> tuple[DataFrame, DataFrame]:
+    spark = market.ads.sparkSession
+    parts_path, pairs_path = f"{output}/card_parts", f"{output}/like_pairs"
+    if not _exists(spark, pairs_path):
+        cards.card_parts(market).write.parquet(parts_path)
+        acts = market.user_activities.where(F.col("user_id").isNotNull() & F.col("ads_id").isNotNull())
+        acts.select("user_id", "ads_id").distinct().write.parquet(pairs_path)
+    return spark.read.parquet(parts_path), spark.read.parquet(pairs_path)
+
+
 def answer_details(requests: DataFrame, market: Market, output: str, checkpoint: str) -> StreamingQuery:
     """Answer detail requests as they arrive; cards go to ``<output>/answers``."""
+    parts, pairs = _serving_tables(market, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cards = browse.card_answers(market, materialize(browse.choose_detail(batch)))
-        write_batch(cards, output, "answers", batch_id)
+        answers = cards.cards_from_parts(browse.choose_detail(batch), parts, pairs)
+        write_batch(answers, output, "answers", batch_id)
 
     return run_available(_distinct(requests, ["detail"]), handle, checkpoint)
 
@@ -41,10 +55,12 @@ def answer_browsing(requests: DataFrame, market: Market, output: str, checkpoint
         group_sizes(market.ads, "collection_id").write.parquet(sizes_path)
     ranked = spark.read.parquet(ranks_path)
     sizes = spark.read.parquet(sizes_path)
+    parts, pairs = _serving_tables(market, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         chosen = materialize(browse.browse_choices(batch, market.ads, ranked=ranked, sizes=sizes))
-        write_batch(browse.card_answers(market, chosen, with_route=True), output, "answers", batch_id)
+        answers = cards.cards_from_parts(chosen, parts, pairs, keep=("request_id", "route"))
+        write_batch(answers, output, "answers", batch_id)
 
     return run_available(_distinct(requests, browse.BROWSE_ROUTES), handle, checkpoint)
 
