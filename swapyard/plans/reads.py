@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swapyard.functions.images import image_count, split_image_urls
 from swapyard.operators import browse, cards, integrity, listings, offers, summaries

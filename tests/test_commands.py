@@ -7,7 +7,6 @@ import decimal
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from swapyard.functions.json_body import inspect_body
 from swapyard.operators import validation

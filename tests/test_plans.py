@@ -24,3 +24,11 @@ def test_catalogue_filter_reaches_the_scan(spark, data_dir):
     df = reads.collection_catalogue(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(status,Active)" in plan
+
+
+def test_command_line_lists_every_job():
+    from swapyard.__main__ import jobs
+
+    names = set(jobs())
+    assert {"browse_cards", "apply_command_log", "stream_command_log", "collection_demand"} <= names
+    assert "stage_commands" not in names
