@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import duckdb
 import pytest
 
@@ -72,3 +74,64 @@ def test_update_ads_equals_one_by_one(spark, data_dir):
                 assert got[i][f] == pytest.approx(row[f]), (i, f)
             else:
                 assert got[i][f] == row[f], (i, f)
+
+
+INSERT_JOBS = {
+    "ads.create": ("create_ads", "ads"),
+    "offer.goods": ("create_goods_offers", "offers"),
+    "offer.cash": ("create_cash_offers", "offers"),
+    "offer.import": ("import_offers", "offers"),
+    "ads.interaction": ("record_interactions", "user_activities"),
+    "ads.heart": ("record_likes", "user_activities"),
+}
+
+
+def _expected_row(kind, obj, converted):
+    """Stored values of an inserted row, by the documented rules."""
+    def text(f):
+        v = obj[f]
+        return v if isinstance(v, str) else json.dumps(v)
+
+    if kind == "ads.create":
+        return {f: (converted[f] if f in converted else text(f)) for f in
+                ["name", "type", "short_description", "description", "image_url", "seller_id",
+                 "location_distance", "status", "collection_id"]}
+    if kind in ("offer.goods", "offer.cash", "offer.import"):
+        row = {"target_ads_id": converted["target_ads_id"], "owner_id": converted["owner_id"],
+               "status": text("status")}
+        row["type"] = {"offer.goods": "Goods", "offer.cash": "Cash"}.get(kind)
+        row["source_ads_id"] = converted.get("source_ads_id") if kind == "offer.goods" else None
+        row["price"] = converted.get("price") if kind == "offer.cash" else None
+        if kind == "offer.import":
+            row["created_date"] = converted["created_date"]
+        return row
+    return {"ads_id": converted["ads_id"], "user_id": converted["user_id"],
+            "action_type": text("action_type") if kind == "ads.interaction" else "Like"}
+
+
+
+
+
+@pytest.mark.parametrize("kind", sorted(INSERT_JOBS))
+def test_inserted_values_follow_the_rules(spark, data_dir, kind):
+    base = f"{data_dir}/sf0.01"
+    job, table = INSERT_JOBS[kind]
+    log = duckdb.sql(
+        f"SELECT DISTINCT seq, path_id, body FROM '{base}/write_commands.parquet' WHERE kind = '{kind}'"
+    ).fetchall()
+    got = {r.seq: r.asDict() for r in getattr(jobs, job)(spark, base, now="2025-01-01 00:00:00").collect()}
+    assert set(got) == {seq for seq, _, _ in log}
+    stamp = __import__("datetime").datetime(2025, 1, 1)
+    top = _max_id(base, table)
+    for seq, path_id, body in log:
+        reason, _, converted = rules.check(kind, path_id, body)
+        row = got[seq]
+        assert row["reason"] == reason
+        if reason is not None:
+            assert row["outcome"] == "rejected" and row["id"] is None
+            continue
+        assert row["outcome"] == "inserted" and row["id"] == top + seq
+        for f, v in _expected_row(kind, rules.parse(body), converted).items():
+            assert row[f] == (pytest.approx(v) if isinstance(v, float) else v), (seq, f)
+        if kind != "offer.import":
+            assert row["created_date"] == stamp
