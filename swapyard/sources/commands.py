@@ -78,3 +78,18 @@ def read_command_lines(spark: SparkSession, path: str) -> DataFrame:
         F.when(placed, F.col("_c.body")).otherwise(F.col("_line")).alias("body"),
         F.when(placed, F.col("_c.received_at")).alias("received_at"),
     )
+
+
+def unplaceable_lines(lines: DataFrame) -> DataFrame:
+    """Lines of :func:`read_command_lines` that hold no command, refused as ``malformed_json``.
+
+    Each keeps its raw text, so the sender can be told exactly what was not accepted.
+    """
+    return lines.where(F.col("seq").isNull()).select(
+        F.col("body").alias("raw"), F.lit("malformed_json").alias("reason")
+    )
+
+
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """Lines of :func:`read_command_lines` that hold a command, as write-log rows."""
+    return lines.where(F.col("seq").isNotNull())
