@@ -185,7 +185,7 @@ def browse_cards(spark: SparkSession, base: str) -> DataFrame:
     """A mixed log of first, next and previous requests answered in one job."""
     m = _market(spark, base)
     reqs = browse.distinct_requests(_requests(spark, base), browse.BROWSE_ROUTES)
-    ranked = materialize(browse.ranked_ads(m.ads, browse.needed_collections(reqs)))
+    ranked = browse.ranked_ads(m.ads, browse.needed_collections(reqs))
     chosen = materialize(browse.browse_choices(reqs, m.ads, ranked=ranked))
     return browse.card_answers(m, chosen, with_route=True)
 
