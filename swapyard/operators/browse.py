@@ -104,14 +104,23 @@ def collection_walk(ads: DataFrame) -> DataFrame:
 
 
 def _choose_by_rank(requests: DataFrame, ranked: DataFrame, target: F.Column) -> DataFrame:
+    """Requests joined to the ad at their target rank.
+
+    Many requests ask for the same (collection, rank), such as the first ad of a popular
+    collection. The distinct pairs are resolved against the ranks first (a map-side
+    combined aggregate), and requests then meet a table with one row per requested pair,
+    small enough for adaptive execution to broadcast in the usual case.
+    """
     wanted = requests.withColumn("_target", target).where(F.col("_target").isNotNull())
-    r = ranked.select(
-        F.col("id"), F.col("collection_id").alias("_rc"), F.col("row_num")
-    )
+    pairs = wanted.select(F.col("collection_id").alias("_rc"), F.col("_target").alias("_rt")).distinct()
+    r = ranked.select("id", F.col("collection_id").alias("_rc"), F.col("row_num").alias("_rt"))
+    resolved = pairs.join(r, ["_rc", "_rt"])
     joined = wanted.join(
-        r, (F.col("collection_id") == F.col("_rc")) & (F.col("_target") == F.col("row_num"))
+        resolved, (F.col("collection_id") == F.col("_rc")) & (F.col("_target") == F.col("_rt"))
+    )
+    return joined.select(
+        "request_id", "route", "viewer_id", "id", F.col("_target").cast("bigint").alias("row_num")
     )
-    return joined.select("request_id", "route", "viewer_id", "id", "row_num")
 
 
 def needed_collections(requests: DataFrame) -> DataFrame:
