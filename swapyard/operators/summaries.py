@@ -57,13 +57,14 @@ def collection_demand(market: Market) -> DataFrame:
             F.coalesce(F.sum("_offers"), F.lit(0)).alias("_offers"),
         )
     )
+    # Per (collection, user) first, then per collection: two plain aggregates that combine
+    # map-side, instead of a distinct count that would expand every row.
     act_side = (
         acts.join(ads, acts["ads_id"] == ads["id"])
+        .groupBy("collection_id", "user_id")
+        .agg(F.sum("_n").alias("_n"))
         .groupBy("collection_id")
-        .agg(
-            F.sum("_n").alias("_interactions"),
-            F.count_distinct("user_id").alias("_users"),
-        )
+        .agg(F.sum("_n").alias("_interactions"), F.count("user_id").alias("_users"))
     )
     c = market.collections.select("id")
     out = c.join(offer_side, c["id"] == offer_side["collection_id"], "left").drop("collection_id")
