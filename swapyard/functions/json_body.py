@@ -27,10 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DECODER_ERRORS = (ValueError, RecursionError)
 
 
-class _Duplicates(Exception):
-    pass
-
-
 def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 

@@ -34,15 +34,6 @@ INSERT_KINDS = ["ads.create", "offer.goods", "offer.cash", "offer.import", "ads.
 SCHEMA_OF_TABLE = {"ads": ADS, "offers": OFFERS, "user_activities": USER_ACTIVITIES}
 
 
-@dataclass(frozen=True)
-class WriteResult:
-    """A write batch: the new table, one outcome per command and the refused commands."""
-
-    table: DataFrame
-    outcomes: DataFrame
-    rejected: DataFrame
-
-
 def next_id_base(table: DataFrame) -> Column:
     """The table's largest id (0 when empty), as a scalar subquery evaluated once."""
     return F.coalesce(table.agg(F.max("id")).scalar(), F.lit(0).cast("bigint"))
