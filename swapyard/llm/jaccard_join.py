@@ -28,12 +28,15 @@ from swapyard.llm.text_hashes import hashed_words, mix
 from swapyard.sources.storage import materialize
 
 FRAGMENTS = 8
+#: Rounds in which near copies are compared with one leader only.
+STAR_ROUNDS = 2
 #: Documents read to learn which words and n-grams are common. Only the order, and so the
 #: amount of work, depends on this sample; the result does not.
 SAMPLE_DOCS = 5_000
 
 _WORD_SLOTS = 1 << 20
 _COMMON = 127
+_ID_SLOTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -118,8 +121,20 @@ def _counted(gram: bool, codes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
 
 
 def prefix_length(size: int, num: int, den: int) -> int:
-    """N-grams of a set that must hold one of any set at least ``num / den`` similar to it."""
-    return size - -(-num * size // den) + 1
+    """Leading n-grams of a set that hold ``needed(size)`` of those it shares with a similar set.
+
+    Similar sets share at least ``num / den`` of each one's n-grams. In the global order, as
+    many of them follow the k-th shared one as are left to share, so it cannot come late.
+    """
+    return size - -(-num * size // den) + needed(size)
+
+
+def needed(size):
+    """Shared n-grams asked of a set of this size, of those in its prefix; also for columns.
+
+    Similar sets share nearly everything, while documents with a common passage share a few.
+    """
+    return 1 + (size // 16 if isinstance(size, int) else F.floor(size / 16))
 
 
 def gram_sets(docs: DataFrame, n: int, order: GramOrder, num: int, den: int) -> DataFrame:
@@ -150,25 +165,37 @@ def set_hash(grams: np.ndarray) -> int:
     return int(mix(mix(grams.view(np.uint64)).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(grams))).view(np.int64)[0])
 
 
-def gram_segments(docs: DataFrame, n: int, order: GramOrder) -> DataFrame:
-    """The n-grams of each different set, one row per fragment of the global order."""
-    sent = docs.sparkSession.sparkContext.broadcast(order)
+def gram_segments(docs: DataFrame, wanted: DataFrame, n: int, order: GramOrder) -> DataFrame:
+    """The n-grams of each different set in ``wanted``, one row per fragment of the global order.
+
+    The ids are sent to the tasks as a bitmap of fixed size. Where ids share a bit, some sets
+    more are stored, which the joins on ``set_id`` ignore.
+    """
+    slot = F.col("set_id").bitwiseAND(F.lit(_ID_SLOTS - 1)).cast("int").alias("slot")
+    bitmap = np.zeros(_ID_SLOTS, bool)
+    bitmap[wanted.select(slot).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    sent = docs.sparkSession.sparkContext.broadcast((order, np.packbits(bitmap)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order, bits = sent.value
+        done: set[int] = set()
         for part in slices(batches):
-            split = hashed_words([t.lower() for t in text_bytes(part.column("text"))])
-            sets = {set_hash(s): s for s in (ordered_grams(w, n, sent.value) for w in split)}
-            rows = [
-                (set_id, i, segment)
-                for set_id, grams in sets.items()
-                for i, segment in enumerate(np.split(grams, np.searchsorted(grams, sent.value.cuts)))
-                if len(segment)
-            ]
-            ids, fragments, grams = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(fragments, pa.int32()), pa.array(grams, pa.list_(pa.int64()))],
-                ["set_id", "fragment", "grams"],
-            )
+            rows = []
+            for words in hashed_words([t.lower() for t in text_bytes(part.column("text"))]):
+                grams = ordered_grams(words, n, order)
+                set_id = set_hash(grams)
+                slot = set_id & (_ID_SLOTS - 1)
+                if set_id in done or not bits[slot >> 3] >> (7 - (slot & 7)) & 1:
+                    continue
+                done.add(set_id)
+                pieces = enumerate(np.split(grams, np.searchsorted(grams, order.cuts)))
+                rows += [(set_id, i, piece) for i, piece in pieces if len(piece)]
+            if rows:
+                ids, fragments, grams = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array(fragments, pa.int32()), pa.array(grams, pa.list_(pa.int64()))],
+                    ["set_id", "fragment", "grams"],
+                )
 
     return docs.select("text").mapInArrow(run, "set_id long, fragment int, grams array<long>").dropDuplicates(
         ["set_id", "fragment"]
@@ -185,50 +212,78 @@ def similar_pairs(pairs: DataFrame, segments: DataFrame, num: int, den: int) ->
     return shared.where(F.col("n") * den >= (F.col("na") + F.col("nb") - F.col("n")) * num).select("a", "b")
 
 
+def shared_grams(classes: DataFrame) -> DataFrame:
+    """N-grams that several sets have in their prefixes: ``gram``, ``set_id``, ``size``, ``rank``.
+
+    Sets that share too few n-grams with all others together are left out. ``rank`` is the
+    share of a set's n-grams that others have too, in thousandths: among near copies, the
+    original ranks first.
+    """
+    by_gram = Window.partitionBy("gram").orderBy("set_id")
+    alone = F.lag("gram").over(by_gram).isNull() & F.lead("gram").over(by_gram).isNull()
+    members = classes.select("set_id", "size", F.explode("prefix").alias("gram"))
+    for _ in range(2):
+        shared = materialize(members.withColumn("alone", alone).where("not alone").select("gram", "set_id", "size"), "shared-grams")
+        enough = (
+            shared.groupBy("set_id", "size").agg(F.count("*").alias("n")).where(F.col("n") >= needed(F.col("size")))
+            .select("set_id", (F.col("n") * 1000 / F.col("size")).cast("int").alias("rank"))
+        )
+        members = shared.join(enough, "set_id")
+    return materialize(members, "shared-grams")
+
+
+def _side(members: DataFrame, name: str) -> DataFrame:
+    return members.select(
+        "gram", F.col("set_id").alias(name), F.col("size").alias(f"n{name}"), F.col("component").alias(f"_{name}")
+    )
+
+
 def link_sets(members: DataFrame, segments: DataFrame, num: int, den: int) -> DataFrame:
     """Links that connect all similar sets: ``a``, ``b``.
 
-    ``members`` lists ``gram``, ``set_id`` and ``size`` for every n-gram that several sets have
-    in their prefixes. Two rounds compare the sets under each n-gram with one of them (the
-    smallest id, then the largest); the last compares all that are still apart.
+    ``members`` comes from :func:`shared_grams`. In each of ``STAR_ROUNDS`` rounds, the sets
+    under an n-gram are compared with the one of highest rank that has not led before. At last
+    all that are still apart are compared with each other.
     """
     close = (F.col("na") * den >= F.col("nb") * num) & (F.col("nb") * den >= F.col("na") * num)
+    enough = F.col("shared") >= F.least(needed(F.col("na")), needed(F.col("nb")))
     links = tested = None
-    labelled = members.withColumn("component", F.col("set_id"))
-    for pick in (F.min, F.max, None):
-        if pick is None:
-            one, other = (
-                labelled.select("gram", F.col("set_id").alias(s), F.col("size").alias(f"n{s}"), F.col("component").alias(f"_{s}"))
-                for s in "ab"
-            )
-            found = one.join(other, "gram").where("a < b and _a <> _b")
-        else:
-            leaders = labelled.groupBy("gram").agg(pick(F.struct("set_id", "size", "component")).alias("lead"))
-            found = labelled.join(leaders, "gram").where("component <> lead.component").select(
-                F.least("set_id", "lead.set_id").alias("a"), F.greatest("set_id", "lead.set_id").alias("b"),
-                F.when(F.col("set_id") < F.col("lead.set_id"), F.col("size")).otherwise(F.col("lead.size")).alias("na"),
-                F.when(F.col("set_id") < F.col("lead.set_id"), F.col("lead.size")).otherwise(F.col("size")).alias("nb"),
-            )
-        found = found.where(close).select("a", "b", "na", "nb").distinct()
+    labelled = members.withColumn("component", F.col("set_id")).withColumn("led", F.lit(False))
+    for step in range(STAR_ROUNDS + 1):
+        one, other = _side(labelled, "a"), _side(labelled, "b")
+        if step < STAR_ROUNDS:
+            first = F.max(F.struct(~F.col("led"), "rank", "set_id", "size", "component")).alias("lead")
+            one = labelled.groupBy("gram").agg(first).select("gram", "lead.*")
+            one = _side(one, "a")
+        found = one.join(other, "gram").where("_a <> _b").where(close)
+        if step == STAR_ROUNDS:
+            found = found.where("a < b")
+        found = found.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("shared")).where(enough).drop("shared")
         if tested is not None:
             found = found.join(tested, ["a", "b"], "left_anti")
         found = materialize(found, "candidate-pairs")
         more = materialize(similar_pairs(found, segments, num, den), "similar-pairs")
-        pairs = found.select("a", "b")
-        tested = pairs if tested is None else tested.unionByName(pairs)
         links = more if links is None else links.unionByName(more)
-        if pick is not None:
-            components = connected_components(links).withColumnRenamed("node", "set_id")
-            labelled = materialize(
-                members.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")),
-                "labelled-sets",
-            )
-            # Only n-grams whose sets are still apart matter from here on.
-            apart = labelled.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-            labelled = labelled.join(apart.where("lo <> hi").select("gram"), "gram")
+        if step < STAR_ROUNDS:
+            pairs = found.select("a", "b").unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            tested = pairs if tested is None else tested.unionByName(pairs)
+            labelled = _still_apart(members, links, tested)
     return links
 
 
+def _still_apart(members: DataFrame, links: DataFrame, tested: DataFrame) -> DataFrame:
+    """The n-grams whose sets lie in different components, with each set's component."""
+    components = connected_components(links).withColumnRenamed("node", "set_id")
+    leaders = tested.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select(F.col("a").alias("set_id"), F.lit(True).alias("led"))
+    labelled = (
+        members.join(components, "set_id", "left").join(leaders, "set_id", "left")
+        .withColumn("component", F.coalesce("component", "set_id")).withColumn("led", F.coalesce("led", F.lit(False)))
+    )
+    labelled = materialize(labelled, "labelled-sets")
+    apart = labelled.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    return labelled.join(apart.where("lo <> hi").select("gram"), "gram")
+
+
 def join_similar(docs: DataFrame, n: int = 5, num: int = 8, den: int = 10) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``num / den``.
 
@@ -245,15 +300,8 @@ def join_similar(docs: DataFrame, n: int = 5, num: int = 8, den: int = 10) -> Da
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix")
     )
     classes = materialize(classes, "gram-classes")
-    by_gram = Window.partitionBy("gram").orderBy("set_id")
-    members = materialize(
-        classes.select("set_id", "size", F.explode("prefix").alias("gram"))
-        .withColumn("alone", F.lag("gram").over(by_gram).isNull() & F.lead("gram").over(by_gram).isNull())
-        .where("not alone").drop("alone"),
-        "shared-grams",
-    )
-    compared = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select(F.col("first_id").alias("doc_id"))
-    segments = materialize(gram_segments(docs.join(compared, "doc_id", "left_semi"), n, order), "gram-segments")
+    members = shared_grams(classes)
+    segments = materialize(gram_segments(docs, members.select("set_id"), n, order), "gram-segments")
     components = connected_components(link_sets(members, segments, num, den)).withColumnRenamed("node", "set_id")
     labelled = classes.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
