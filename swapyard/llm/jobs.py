@@ -14,6 +14,7 @@ from swapyard.llm.exact_dedup import find_exact_copies
 from swapyard.llm.jaccard_join import join_similar
 from swapyard.llm.language_id import fit_languages, identify_languages
 from swapyard.llm.mixing import mix_sources
+from swapyard.llm.repeated_passages import remove_repeats
 from swapyard.llm.token_counts import count_tokens
 from swapyard.llm.token_files import token_file_digests, write_token_files
 from swapyard.sources.tables import table_path
@@ -87,3 +88,12 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "labels")
     faults = labels.select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
     return find_faults(read_table(spark, base, "documents"), faults, ["poor", "toxic"])
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents have."""
+    found = remove_repeats(read_table(spark, base, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["length"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
+    )
