@@ -94,7 +94,7 @@ class ContextTree:
 
 def _bit_counts(bytes_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones seen at the 255 bit positions of the binary tree over byte values."""
-    levels = [bytes_seen.reshape(len(bytes_seen), 1 << k, 2, -1).sum(axis=3) for k in range(8)]
+    levels = [bytes_seen.reshape(len(bytes_seen), 1 << k, 2, 128 >> k).sum(axis=3) for k in range(8)]
     both = np.concatenate(levels, axis=1)
     return both[:, :, 0], both[:, :, 1]
 
@@ -116,7 +116,7 @@ def _byte_logs(ones: np.ndarray) -> np.ndarray:
     total = np.zeros((len(ones), 256))
     for k in range(8):
         level = ones[:, (1 << k) - 1 : (2 << k) - 1]
-        bits = np.log10(np.stack([1 - level, level], axis=2)).reshape(len(ones), -1)
+        bits = np.log10(np.stack([1 - level, level], axis=2)).reshape(len(ones), 2 << k)
         total += np.repeat(bits, 256 >> (k + 1), axis=1)
     return total
 

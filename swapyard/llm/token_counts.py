@@ -36,8 +36,8 @@ class PreTokenCounter:
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         crossing = [p for p in pieces if SPACE_MARK in p.lstrip(SPACE_MARK)]
-        if crossing:
-            raise ValueError(f"pieces cross a space, so texts cannot be split: {crossing[:3]}")
+        if crossing or SPACE_MARK not in pieces:
+            raise ValueError(f"texts cannot be split at spaces with this vocabulary: {crossing[:3]}")
         self.whole = self._whole_tokens(pieces)
         self.counts = dict(self.whole)
 
@@ -45,7 +45,8 @@ class PreTokenCounter:
         """Pre-tokens that are one piece and that the library encodes as just that piece."""
         words = [p.replace(SPACE_MARK, " ") for p in pieces if p.startswith(SPACE_MARK)]
         encoded = self.model.encode([w[1:] for w in words], num_threads=1)
-        return {w: 1 for w, ids in zip(words, encoded) if len(ids) == 1}
+        # The library adds no mark to an empty text, so the mark alone is looked up instead.
+        return {w: 1 for w, ids in zip(words, encoded) if len(ids) == 1 or w == " "}
 
     def count(self, batch: list[str]) -> list[int]:
         """Number of tokens of each text."""
