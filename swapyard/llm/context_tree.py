@@ -27,7 +27,7 @@ from swapyard.llm.text_hashes import hashed_words
 from swapyard.sources.storage import materialize
 
 DEPTH = 5
-CONTEXTS = 1 << 17
+CONTEXTS = 1 << 16
 #: Words that fill at least one in this many tokens are looked up inside the scoring tasks.
 FREQUENT = 1 << 16
 
@@ -94,7 +94,7 @@ class ContextTree:
 
 def _bit_counts(bytes_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones seen at the 255 bit positions of the binary tree over byte values."""
-    levels = [bytes_seen.reshape(len(bytes_seen), 1 << k, 2, 128 >> k).sum(axis=3) for k in range(8)]
+    levels = [bytes_seen.astype(float).reshape(len(bytes_seen), 1 << k, 2, 128 >> k).sum(axis=3) for k in range(8)]
     both = np.concatenate(levels, axis=1)
     return both[:, :, 0], both[:, :, 1]
 
@@ -137,7 +137,7 @@ def grow_tree(grams: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
             seen[0][0, found["byte"]] = found["n"]
             continue
         code, row = np.unique(found["context"].to_numpy(np.int64), return_inverse=True)
-        counts = np.zeros((len(code), 256))
+        counts = np.zeros((len(code), 256), np.float32)
         counts[row, found["byte"]] = found["n"]
         codes.append(code)
         seen.append(counts)

@@ -11,6 +11,7 @@ documents that neither has learned from, and every document is scored.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,10 +31,13 @@ SURE = 0.98
 #: One in this many labelled documents is kept for calibration.
 CALIBRATE = 5
 
-_SLOTS = 1 << 18
+_SLOTS = 1 << 17
+#: Features whose slots a Python worker remembers before it starts over.
+_REMEMBERED = 500_000
 #: Standard errors by which a feature's weight must differ from zero.
 _CLEAR = 4.0
 _SYMBOLS = re.compile(r"[^\w\s]{2,}|[|<>{}\\@#$%^*_=+~]")
+_CAPITALS = re.compile("[A-ZÀ-ÖØ-Þ]")
 VIEWS = ("text", "metadata")
 
 
@@ -47,7 +51,7 @@ def metadata_features(text: str, source: object, lang: object) -> set[bytes]:
     n = max(len(text), 1)
     lines, found = text.split("\n"), text.split()
     shares = {
-        "capitals": sum(map(str.isupper, text[:: max(n // 2000, 1)])) / min(n, 2000),
+        "capitals": len(_CAPITALS.findall(text)) / n,
         "symbols": sum(map(len, _SYMBOLS.findall(text))) / n * 5,
         "spaces": text.count(" ") / n * 2,
         "repeated lines": 1 - len(set(lines)) / len(lines),
@@ -57,11 +61,22 @@ def metadata_features(text: str, source: object, lang: object) -> set[bytes]:
     return {f.encode() for f in (f"source={source}", f"lang={lang}", f"length={n.bit_length()}", *steps)}
 
 
-def feature_slots(features: set[bytes]) -> np.ndarray:
-    """Slots of a set of features; the hash is the same on every machine."""
-    import xxhash
+class _FeatureSlots(dict):
+    """Slot of each feature, remembered; the hash is the same on every machine."""
+
+    def __missing__(self, feature: bytes) -> int:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        slot = self[feature] = zlib.crc32(feature) % _SLOTS
+        return slot
+
 
-    return np.unique(np.fromiter((xxhash.xxh32_intdigest(f) % _SLOTS for f in features), np.int64, len(features)))
+_slot_of = _FeatureSlots().__getitem__
+
+
+def feature_slots(features: set[bytes]) -> np.ndarray:
+    """Different slots of a set of features."""
+    return np.unique(np.fromiter(map(_slot_of, features), np.int64, len(features)))
 
 
 @dataclass
@@ -138,7 +153,9 @@ def _learn(rows: DataFrame, faults: list[str], views: list[list[View]] | None) -
 
     cells = (
         rows.select("text", "source", "lang", *faults).mapInArrow(count, "cell long, n long")
-        .groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        .groupBy("cell").agg(F.sum("n").alias("n"))
+        # A feature of one or two documents says nothing clearly.
+        .where("n > 2").toPandas()
     )
     seen = np.zeros(int(np.prod(shape)))
     seen[cells["cell"]] = cells["n"]
