@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import decimal
 import json
+import math
 import sys
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from pyspark.sql import types as T
 # executors run it without the package installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Characters of a number that VARIANT reads in any case.
+_LONGEST_NUMBER = 38
 _DECODER_ERRORS = (ValueError, RecursionError)
 
 
@@ -50,36 +53,50 @@ def inspect_body(text: str | None) -> tuple[list[str] | None, str | None]:
     """Keys of a body that is exactly one JSON object, and de-duplicated text if needed.
 
     Returns ``(None, None)`` when the text is not one strict JSON object. Otherwise the
-    object's distinct top-level keys in code-point order, and, only when some object in
-    the body repeats a key, the body rewritten with the last value of each key (as a
-    JavaScript client reads it); Spark's VARIANT parser refuses repeated keys.
+    object's distinct top-level keys in code-point order, and, only when Spark's VARIANT parser
+    would refuse the body, the body rewritten as a JavaScript client reads it: the last value
+    of a repeated key, and a number of very many digits as the nearest double.
     """
     if text is None:
         return None, None
-    seen_duplicate = False
+    rewritten = False
 
     def pairs_hook(pairs):
-        nonlocal seen_duplicate
+        nonlocal rewritten
         out = {}
         for k, v in pairs:
             if k in out:
-                seen_duplicate = True
+                rewritten = True
                 del out[k]
             out[k] = v
         return out
 
+    def number(digits: str):
+        nonlocal rewritten
+        if len(digits) <= _LONGEST_NUMBER:
+            return decimal.Decimal(digits)
+        rewritten = True
+        double = float(digits)
+        return decimal.Decimal(repr(double)) if math.isfinite(double) else "Infinity"
+
     try:
         value = json.loads(
             text,
             object_pairs_hook=pairs_hook,
             parse_constant=_reject_constant,
-            parse_float=decimal.Decimal,
+            parse_int=number,
+            parse_float=number,
         )
     except _DECODER_ERRORS:
         return None, None
     if not isinstance(value, dict):
         return None, None
-    return sorted(value.keys()), (_dump(value) if seen_duplicate else None)
+    return sorted(map(_storable, value)), (_dump(value) if rewritten else None)
+
+
+def _storable(key: str) -> str:
+    """The key with each half of a broken surrogate pair, which UTF-8 cannot hold, replaced."""
+    return key.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 _INSPECTED = T.StructType([
@@ -239,8 +256,8 @@ def to_price(j: JsonValue) -> Column:
 
 
 _STAMP = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(Z|([+-])([0-9]{2}):([0-9]{2}))?$"
+    r"^((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-5][0-9])"
+    r"(Z|([+-])([0-9]{2}):([0-9]{2}))?\z"
 )
 
 

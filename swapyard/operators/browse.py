@@ -141,7 +141,7 @@ def choose_next(requests: DataFrame, ads: DataFrame, ranked: DataFrame | None =
     """Rank ``max(k, 0) + 1``; no answer beyond the collection's end or for a null k."""
     ranked = ranked_ads(ads, needed_collections(requests)) if ranked is None else ranked
     k = F.col("current_index")
-    return _choose_by_rank(requests, ranked, F.when(k.isNotNull(), F.greatest(k, F.lit(0)) + 1))
+    return _choose_by_rank(requests, ranked, F.try_add(F.when(k.isNotNull(), F.greatest(k, F.lit(0))), F.lit(1)))
 
 
 def choose_previous(requests: DataFrame, ads: DataFrame, ranked: DataFrame | None = None,
@@ -152,7 +152,8 @@ def choose_previous(requests: DataFrame, ads: DataFrame, ranked: DataFrame | Non
         sizes = group_sizes(ads.join(needed_collections(requests), "collection_id", "left_semi"), "collection_id")
     k = F.col("current_index")
     with_size = requests.join(sizes, "collection_id")
-    target = F.when(k.isNotNull(), F.least(k - 1, F.col("collection_size")))
+    # Positions up to 1 have nothing before them; 0 stands for all of them.
+    target = F.when(k.isNotNull(), F.least(F.greatest(k, F.lit(1)) - 1, F.col("collection_size")))
     return _choose_by_rank(with_size, ranked, F.when(target >= 1, target))
 
 
@@ -222,8 +223,8 @@ def unmatched_requests(requests: DataFrame, ads: DataFrame) -> DataFrame:
     answered = (
         F.when(F.col("route") == "detail", F.col("_found").isNotNull())
         .when(F.col("route") == "first", coll & (n > 0))
-        .when(F.col("route") == "next", coll & k.isNotNull() & (F.greatest(k, F.lit(0)) + 1 <= n))
-        .when(F.col("route") == "previous", coll & k.isNotNull() & (F.least(k - 1, n) >= 1))
+        .when(F.col("route") == "next", coll & k.isNotNull() & (F.greatest(k, F.lit(0)) < n))
+        .when(F.col("route") == "previous", coll & k.isNotNull() & (F.least(F.greatest(k, F.lit(1)) - 1, n) >= 1))
     )
     return r.where(~F.coalesce(answered, F.lit(False))).select(
         "request_id", "route", F.lit("not_found").alias("reason")

@@ -6,7 +6,7 @@ share of the rows is reduced inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapyard.sources.tables import Market
@@ -76,3 +76,18 @@ def collection_demand(market: Market) -> DataFrame:
         F.coalesce("_interactions", F.lit(0)).cast("bigint").alias("interactions"),
         F.coalesce("_users", F.lit(0)).cast("bigint").alias("interacting_users"),
     )
+
+
+def stale_listings(market: Market, since: Column) -> DataFrame:
+    """Active ads with neither offers nor interactions created at or after ``since``.
+
+    Undated offers and interactions keep no ad off the list. The latest dates are aggregated
+    per ad before the joins, so an ad with very many interactions is reduced inside each task.
+    """
+    offers = market.offers.groupBy(F.col("target_ads_id").alias("id")).agg(F.max("created_date").alias("last_offer_date"))
+    interactions = market.user_activities.groupBy(F.col("ads_id").alias("id")).agg(
+        F.max("created_date").alias("last_interaction_date")
+    )
+    ads = market.ads.where(F.col("status") == "Active").select("id", "name", "seller_id", "collection_id", "created_date")
+    recent = (F.col("last_offer_date") >= since) | (F.col("last_interaction_date") >= since)
+    return ads.join(offers, "id", "left").join(interactions, "id", "left").where(~F.coalesce(recent, F.lit(False)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swapyard.functions.images import image_count, split_image_urls
 from swapyard.operators import browse, cards, integrity, listings, offers, summaries
@@ -208,3 +209,8 @@ def seller_offer_summary(spark: SparkSession, base: str) -> DataFrame:
 def collection_demand(spark: SparkSession, base: str) -> DataFrame:
     """Per collection: ads, offers received, interactions and distinct interacting users."""
     return summaries.collection_demand(_market(spark, base))
+
+
+def stale_listings_report(spark: SparkSession, base: str, since: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Active ads without offers or interactions since a UTC time, for a listing clean-up."""
+    return summaries.stale_listings(_market(spark, base), F.lit(since).cast("timestamp_ntz"))

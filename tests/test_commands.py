@@ -8,7 +8,10 @@ import decimal
 import duckdb
 import pytest
 
-from swapyard.functions.json_body import inspect_body
+from pyspark.sql import functions as F
+from swapyard.sources.commands import distinct_commands, parse_bodies
+from tests import golden
+from swapyard.functions.json_body import field, inspect_body, json_value, to_utc_timestamp_ntz
 from swapyard.operators import validation
 from swapyard.plans import writes as jobs
 from tests import command_rules as rules
@@ -176,3 +179,18 @@ def test_update_path_ids(spark):
     assert rows[1].path_ad_id == 12 and rows[2].path_ad_id == 12 and rows[1].reason is None
     for s in (3, 4, 5, 6):
         assert rows[s].reason == "invalid_value" and list(rows[s].fields) == ["path_id"]
+
+
+def test_odd_but_valid_bodies_are_kept(spark):
+    # Made-up bodies: a key holding half a surrogate pair, and numbers of very many digits.
+    bodies = ['{"\\ud800":1,"user_id":2}', '{"user_id":2,"x":' + "7" * 1200 + "}", '{"user_id":2,"x":' + "7" * 5000 + "}"]
+    rows = golden.commands(spark, [(i, "ads.heart", None, b) for i, b in enumerate(bodies)])
+    found = parse_bodies(distinct_commands(rows)).selectExpr("parsed", "try_variant_get(v, '$.user_id', 'int') AS user_id")
+    assert [tuple(r) for r in found.collect()] == [(True, 2)] * 3
+
+
+@pytest.mark.parametrize("text", ["2025-01-01T10:00:60", "2025-01-01T10:00:00\n", "0000-01-01T10:00:00"])
+def test_impossible_times_are_refused(spark, text):
+    value = F.parse_json(F.to_json(F.struct(F.lit(text).alias("t"))))
+    found = spark.range(1).select(to_utc_timestamp_ntz(json_value(field(value, "t"))).alias("t"))
+    assert found.first().t is None
