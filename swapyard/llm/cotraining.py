@@ -31,7 +31,7 @@ SURE = 0.98
 #: One in this many labelled documents is kept for calibration.
 CALIBRATE = 5
 
-_SLOTS = 1 << 17
+_SLOTS = 1 << 18
 #: Features whose slots a Python worker remembers before it starts over.
 _REMEMBERED = 500_000
 #: Standard errors by which a feature's weight must differ from zero.
@@ -102,7 +102,7 @@ def fit_view(seen: np.ndarray, documents: np.ndarray) -> View:
     """A view from ``seen[class, slot]``, the documents of each class that have a feature."""
     share = (seen + 0.5) / (documents[:, None] + 1)
     weights = np.log(share[1]) - np.log(share[0])
-    error = np.sqrt(1 / (seen[0] + 0.5) + 1 / (seen[1] + 0.5))
+    error = np.sqrt(1 / (seen[0] + 1) + 1 / (seen[1] + 1))
     return View(np.where(np.abs(weights) > _CLEAR * error, weights, 0.0))
 
 
