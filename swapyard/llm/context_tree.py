@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from swapyard.llm.arrow_tasks import slices, text_bytes
 from swapyard.llm.text_hashes import hashed_words
-from swapyard.sources.storage import materialize
+from swapyard.llm.steps import materialize
 
 DEPTH = 5
 CONTEXTS = 1 << 16

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapyard.llm.arrow_tasks import slices, text_bytes
-from swapyard.sources.storage import materialize
+from swapyard.llm.steps import materialize
 
 #: Words of a phrase that must be found together.
 WINDOW = 10

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapyard.llm.arrow_tasks import arrow_schema, batch_of, slices, text_bytes
-from swapyard.sources.storage import materialize
+from swapyard.llm.steps import materialize
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Bytes of different texts that a bucket holds before it is split.

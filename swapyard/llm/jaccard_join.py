@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from swapyard.llm.arrow_tasks import slices, text_bytes
 from swapyard.llm.components import connected_components
 from swapyard.llm.text_hashes import hashed_words, mix
-from swapyard.sources.storage import materialize
+from swapyard.llm.steps import materialize
 
 FRAGMENTS = 8
 #: Rounds in which near copies are compared with one leader only.
