@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from swapyard.functions.images import image_count, split_image_urls
 from swapyard.operators import browse, cards, integrity, listings, offers, summaries
 from swapyard.operators.ranking import newest_first, rank_within
-from swapyard.sources.storage import materialize
+from swapyard.sources import sinks
+from swapyard.sources.storage import materialize, new_run_dir
 from swapyard.sources.tables import load_market, read_named, snapshot_counts
 
 
@@ -191,6 +192,21 @@ def browse_cards(spark: SparkSession, base: str) -> DataFrame:
     return browse.card_answers(m, chosen, with_route=True)
 
 
+def export_card_replies(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the JSON reply to every card request to ``path``, or a new folder, and read it back."""
+    m = _market(spark, base)
+    reqs = materialize(browse.distinct_requests(_requests(spark, base), browse.CARD_ROUTES))
+    browsing = reqs.where(F.col("route") != "detail")
+    ranked = browse.ranked_ads(m.ads, browse.needed_collections(browsing))
+    chosen = browse.browse_choices(browsing, m.ads, ranked=ranked).unionByName(
+        browse.choose_detail(reqs.where(F.col("route") == "detail"))
+    )
+    replies = sinks.card_envelopes(reqs, browse.card_answers(m, materialize(chosen)))
+    path = path or new_run_dir(spark, "card-replies")
+    sinks.write_envelopes(replies, path)
+    return spark.read.schema(replies.schema).json(path)
+
+
 def unmatched_requests(spark: SparkSession, base: str) -> DataFrame:
     """Card requests that find no ad."""
     return browse.unmatched_requests(_requests(spark, base), _market(spark, base).ads)

@@ -56,7 +56,7 @@ def parsed_command_log(commands: DataFrame) -> DataFrame:
 def read_command_lines(spark: SparkSession, path: str) -> DataFrame:
     """Commands stored as JSON Lines, one object per line holding the write-log columns.
 
-    A line that is not a JSON object carrying ``seq``, ``kind``, ``body`` and
+    A line that is not exactly one JSON object carrying ``seq``, ``kind``, ``body`` and
     ``received_at`` cannot be placed in the log; it comes back with every column null but
     ``body``, which holds the raw line, so callers can quarantine it.
     """
@@ -66,9 +66,10 @@ def read_command_lines(spark: SparkSession, path: str) -> DataFrame:
         F.from_json(
             "value", WRITE_COMMANDS, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
         ).alias("_c"),
+        inspect_bodies(F.col("value"))["keys"].isNotNull().alias("_whole"),
     )
     placed = (
-        F.col("_c.seq").isNotNull() & F.col("_c.kind").isNotNull()
+        F.col("_whole") & F.col("_c.seq").isNotNull() & F.col("_c.kind").isNotNull()
         & F.col("_c.body").isNotNull() & F.col("_c.received_at").isNotNull()
     )
     return parsed.select(
