@@ -8,8 +8,10 @@ separately, and the counts are summed per pair.
 
 Documents with the same set form one class and are compared once. Within a group of classes
 that share an n-gram, all are first compared with one of them; only classes that are still in
-different components after that are compared with each other. A large group of near copies
-thus needs about as many comparisons as it has members, and no link is lost.
+different components after that are compared with each other, and of those only pairs that
+share one of the few n-grams that two sets of their sizes can't both lack. In a large group of
+near copies, these are n-grams of the copies' own changes. Such a group thus needs about as many
+comparisons as it has members, and no link is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapyard.llm.arrow_tasks import slices, text_bytes
@@ -35,7 +37,8 @@ STAR_ROUNDS = 2
 SAMPLE_DOCS = 5_000
 
 _WORD_SLOTS = 1 << 20
-_COMMON = 127
+#: Levels of the global order go to 127; those from here on hold n-grams common in the sample.
+_COMMON = 96
 _ID_SLOTS = 1 << 22
 
 
@@ -45,6 +48,7 @@ class GramOrder:
 
     word_level: np.ndarray
     common: np.ndarray
+    common_level: np.ndarray
     cuts: np.ndarray
 
 
@@ -67,7 +71,7 @@ def ordered_grams(words: np.ndarray, n: int, order: GramOrder) -> np.ndarray:
     level = np.minimum(level, _COMMON - 1)
     if len(order.common) and len(grams):
         at = np.minimum(np.searchsorted(order.common, grams), len(order.common) - 1)
-        level[order.common[at] == grams] = _COMMON
+        level = np.where(order.common[at] == grams, order.common_level[at], level)
     return np.unique((level << 56) | (grams >> np.uint64(8)).astype(np.int64))
 
 
@@ -96,8 +100,12 @@ def learn_order(docs: DataFrame, n: int, sample_docs: int = SAMPLE_DOCS) -> Gram
     if len(words):
         logs = np.log2(words["n"].to_numpy(float))
         level[words["code"].to_numpy()] = np.minimum(logs * most / max(logs.max(), 1), most)
-    common = np.sort(counted.where("gram").select("code").toPandas()["code"].to_numpy(np.int64).view(np.uint64))
-    order = GramOrder(level, common, np.zeros(0, np.int64))
+    grams = counted.where("gram").toPandas()
+    common = grams["code"].to_numpy(np.int64).view(np.uint64)
+    by_code = np.argsort(common)
+    steps = (2.5 * np.log2(grams["n"].to_numpy(float) / 2)).astype(np.int64)
+    common, common_level = common[by_code], np.minimum(_COMMON + steps, 127)[by_code]
+    order = GramOrder(level, common, common_level, np.zeros(0, np.int64))
 
     def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -110,7 +118,7 @@ def learn_order(docs: DataFrame, n: int, sample_docs: int = SAMPLE_DOCS) -> Gram
     per_level[seen["level"]] += seen["sum(n)"]
     upto = np.concatenate([[0], np.cumsum(per_level)]) / per_level.sum()
     cuts = np.interp(np.arange(1, FRAGMENTS) / FRAGMENTS, upto, np.arange(129.0)) * (1 << 56)
-    return GramOrder(level, common, cuts.astype(np.int64))
+    return GramOrder(level, common, common_level, cuts.astype(np.int64))
 
 
 def _counted(gram: bool, codes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -137,6 +145,11 @@ def needed(size):
     return 1 + (size // 16 if isinstance(size, int) else F.floor(size / 16))
 
 
+def overlap(na: Column, nb: Column, num: int, den: int) -> Column:
+    """N-grams that two sets of these sizes share at least if they are similar."""
+    return F.ceil((na + nb) * num / (num + den))
+
+
 def gram_sets(docs: DataFrame, n: int, order: GramOrder, num: int, den: int) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``set_id`` (a hash of the set) and ``prefix``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -213,17 +226,17 @@ def similar_pairs(pairs: DataFrame, segments: DataFrame, num: int, den: int) ->
 
 
 def shared_grams(classes: DataFrame) -> DataFrame:
-    """N-grams that several sets have in their prefixes: ``gram``, ``set_id``, ``size``, ``rank``.
+    """N-grams that several sets have in their prefixes: ``gram``, ``set_id``, ``size``, ``pos``, ``rank``.
 
-    Sets that share too few n-grams with all others together are left out. ``rank`` is the
+    ``pos`` counts the n-grams of the set that come before this one in the global order. Sets that share too few n-grams with all others together are left out. ``rank`` is the
     share of a set's n-grams that others have too, in thousandths: among near copies, the
     original ranks first.
     """
     by_gram = Window.partitionBy("gram").orderBy("set_id")
     alone = F.lag("gram").over(by_gram).isNull() & F.lead("gram").over(by_gram).isNull()
-    members = classes.select("set_id", "size", F.explode("prefix").alias("gram"))
+    members = classes.select("set_id", "size", F.posexplode("prefix").alias("pos", "gram"))
     for _ in range(2):
-        shared = materialize(members.withColumn("alone", alone).where("not alone").select("gram", "set_id", "size"), "shared-grams")
+        shared = materialize(members.withColumn("alone", alone).where("not alone").select("gram", "set_id", "size", "pos"), "shared-grams")
         enough = (
             shared.groupBy("set_id", "size").agg(F.count("*").alias("n")).where(F.col("n") >= needed(F.col("size")))
             .select("set_id", (F.col("n") * 1000 / F.col("size")).cast("int").alias("rank"))
@@ -234,7 +247,8 @@ def shared_grams(classes: DataFrame) -> DataFrame:
 
 def _side(members: DataFrame, name: str) -> DataFrame:
     return members.select(
-        "gram", F.col("set_id").alias(name), F.col("size").alias(f"n{name}"), F.col("component").alias(f"_{name}")
+        "gram", F.col("set_id").alias(name), F.col("size").alias(f"n{name}"), F.col("pos").alias(f"p{name}"),
+        F.col("component").alias(f"_{name}"),
     )
 
 
@@ -244,21 +258,32 @@ def link_sets(members: DataFrame, segments: DataFrame, num: int, den: int) -> Da
     ``members`` comes from :func:`shared_grams`. In each of ``STAR_ROUNDS`` rounds, the sets
     under an n-gram are compared with the one of highest rank that has not led before. At last
     all that are still apart are compared with each other.
+
+    The k-th n-gram that two similar sets share is followed by all others that they share, so
+    it can't come late in either set. Comparing with a leader asks for as many shared n-grams
+    as :func:`needed` says; the last comparison looks at the first shared one only, which comes
+    even earlier, and earliest in the smaller set.
     """
-    close = (F.col("na") * den >= F.col("nb") * num) & (F.col("nb") * den >= F.col("na") * num)
-    enough = F.col("shared") >= F.least(needed(F.col("na")), needed(F.col("nb")))
+    na, nb = F.col("na"), F.col("nb")
+    close = (na * den >= nb * num) & (nb * den >= na * num)
+    asked = F.least(needed(na), needed(nb))
+    least = overlap(na, nb, num, den)
     links = tested = None
     labelled = members.withColumn("component", F.col("set_id")).withColumn("led", F.lit(False))
     for step in range(STAR_ROUNDS + 1):
         one, other = _side(labelled, "a"), _side(labelled, "b")
         if step < STAR_ROUNDS:
-            first = F.max(F.struct(~F.col("led"), "rank", "set_id", "size", "component")).alias("lead")
-            one = labelled.groupBy("gram").agg(first).select("gram", "lead.*")
-            one = _side(one, "a")
-        found = one.join(other, "gram").where("_a <> _b").where(close)
-        if step == STAR_ROUNDS:
-            found = found.where("a < b")
-        found = found.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("shared")).where(enough).drop("shared")
+            first = F.max(F.struct(~F.col("led"), "rank", "set_id", "size", "pos", "component")).alias("lead")
+            one = _side(labelled.groupBy("gram").agg(first).select("gram", "lead.*"), "a")
+            early = (F.col("pa") < na - least + asked) & (F.col("pb") < nb - least + asked)
+            found = one.join(other, "gram").where("_a <> _b").where(close & early)
+            found = found.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("shared")).where(F.col("shared") >= asked)
+            found = found.drop("shared")
+        else:
+            one = one.where(F.col("pa") <= na - overlap(na, na, num, den))
+            early = (F.col("pa") <= na - least) & (F.col("pb") <= nb - least)
+            found = one.join(other, "gram").where("_a <> _b and (na < nb or na = nb and a < b)").where(close & early)
+            found = found.select("a", "b", "na", "nb").distinct()
         if tested is not None:
             found = found.join(tested, ["a", "b"], "left_anti")
         found = materialize(found, "candidate-pairs")

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -100,6 +101,21 @@ def test_chains_of_near_copies_form_one_group(spark):
     assert {r.component_id for r in found.values()} == {0}
 
 
+def test_near_copies_just_below_the_threshold(spark):
+    """Many copies too far from the original to link with it; some share their changes."""
+    from tests.llm.conftest import prose
+
+    rng, rows = random.Random(5), []
+    for i in range(150):
+        words = prose(12, 148).split()
+        for at in rng.sample(range(4, 140, 8), rng.randint(2, 5)):
+            words[at] = f"edit{rng.randint(1, 3)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {i: (r.n_shingles, r.component_id) for i, r in by_id(join_similar(docs, 3, 90, 100)).items()}
+    assert found == brute_components(rows, 3, 90, 100)
+
+
 def test_no_documents_to_join(no_docs):
     assert join_similar(no_docs).count() == 0
 
