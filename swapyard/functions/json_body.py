@@ -223,36 +223,34 @@ def to_double(j: JsonValue) -> Column:
     )
 
 
-_DECIMAL_PARTS = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?$"
+_DECIMAL_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 _PRICE_LIMIT = 10**16
 
 
 def to_price(j: JsonValue) -> Column:
     """A price as decimal(18,2): rounded to cents, halves away from zero; else null.
 
-    Plain decimal text is cut to three fraction digits before rounding, which rounds exactly
-    whatever digits follow; exponent forms go through decimal(38,18). Values that do not
-    fit decimal(18,2) give null.
+    The number's digits are cut after the third decimal before rounding, which rounds exactly
+    whatever digits follow. An exponent only moves the decimal point. Values that do not fit
+    decimal(18,2) give null.
     """
     t = j.kind
     raw = F.when(t == "STRING", F.regexp_extract(j.text, _PLAIN_NUMBER, 1)).when(
         _is_number(t), j.text
     )
-    raw = F.when(raw != "", raw)
-    sign = F.regexp_extract(raw, _DECIMAL_PARTS, 1)
+    raw = F.when(raw.rlike(_DECIMAL_PARTS) & (raw != ""), raw)
     whole = F.regexp_extract(raw, _DECIMAL_PARTS, 2)
-    frac = F.regexp_extract(raw, _DECIMAL_PARTS, 3)
-    plain = raw.rlike(_DECIMAL_PARTS) & ((whole != "") | (frac != ""))
-    cut = F.concat(
-        sign,
-        F.when(whole == "", F.lit("0")).otherwise(whole),
-        F.lit("."),
-        F.rpad(F.substring(frac, 1, 3), 3, "0"),
-    )
-    exact3 = cut.try_cast("decimal(38,3)")
-    other = raw.try_cast("decimal(38,18)")
-    value = F.when(plain, F.round(exact3, 2)).otherwise(F.round(other, 2))
-    return F.when(F.abs(value) < F.lit(_PRICE_LIMIT), value.cast("decimal(18,2)"))
+    written = F.concat(whole, F.regexp_extract(raw, _DECIMAL_PARTS, 3))
+    digits = F.ltrim(written, F.lit("0"))
+    exponent = F.coalesce(F.regexp_extract(raw, _DECIMAL_PARTS, 4).try_cast("double"), F.lit(0.0))
+    # Digits up to the third decimal; 30 are already too many for a price.
+    kept = F.length(whole) - F.length(written) + F.length(digits) + exponent + 3
+    kept = F.least(F.greatest(kept, F.lit(0.0)), F.lit(30.0)).cast("int")
+    thousandths = F.rpad(F.substring(digits, F.lit(1), kept), kept, F.lit("0")).try_cast("decimal(30,0)")
+    size = F.when((digits == "") | (kept == 0), F.lit(0).cast("decimal(30,0)")).otherwise(thousandths)
+    value = F.round((size * F.lit(0.001).cast("decimal(4,3)")).cast("decimal(38,3)"), 2)
+    value = F.when(F.regexp_extract(raw, _DECIMAL_PARTS, 1) == "-", -value).otherwise(value)
+    return F.when(raw.isNotNull() & (F.abs(value) < F.lit(_PRICE_LIMIT)), value.cast("decimal(18,2)"))
 
 
 _STAMP = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,28 +22,32 @@ LINKS = [
 ]
 
 
-def dangling(child: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
-    """Rows of ``child`` whose non-null ``column`` matches no id in ``parent_ids``.
-
-    The distinct referenced values are checked first: that aggregate combines map-side, so
-    an ad referenced by a tenth of all rows becomes one value before any shuffle. Only the
-    rows carrying a dangling value are then picked out.
-    """
-    values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_v")).distinct()
-    missing = values.join(parent_ids.select(F.col("id").alias("_v")), "_v", "left_anti")
-    return child.join(missing, F.col(column) == F.col("_v"), "left_semi")
+def references(market: Market, table: str) -> DataFrame:
+    """Every non-null reference of a table's rows: ``id``, ``column_name``, ``parent``, ``value``."""
+    links = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("parent"), F.col(c).alias("value"))
+        for t, c, p in LINKS if t == table
+    ]
+    rows = market.table(table).select("id", F.inline(F.array(*links)))
+    return rows.where(F.col("value").isNotNull()).select(F.lit(table).alias("table_name"), "*")
 
 
 def dangling_references(market: Market) -> DataFrame:
-    """One row per (row, link) whose value points nowhere: table, row id, column, value."""
-    parts = [
-        dangling(market.table(t), c, market.table(p)).select(
-            F.lit(t).alias("table_name"), F.col("id"), F.lit(c).alias("column_name"),
-            F.col(c).alias("value"),
-        )
-        for t, c, p in LINKS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per (row, link) whose value points nowhere: table, row id, column, value.
+
+    Referenced values and existing ids are grouped together first; a value without an id points
+    nowhere. That aggregate combines map-side, so an ad referenced by a tenth of all rows becomes
+    a few values before any shuffle. A second pass over the tables picks out the rows with a
+    dangling value, by an inner join, which reads each table once.
+    """
+    children = list(dict.fromkeys(t for t, _, _ in LINKS))
+    parents = list(dict.fromkeys(p for _, _, p in LINKS))
+    rows = reduce(DataFrame.unionByName, [references(market, t) for t in children])
+    ids = reduce(DataFrame.unionByName, [
+        market.table(p).select(F.lit(p).alias("parent"), F.col("id").alias("value"), F.lit(True).alias("exists"))
+        for p in parents
+    ])
+    values = rows.select("parent", "value", F.lit(False).alias("exists")).unionByName(ids)
+    known = values.groupBy("parent", "value").agg(F.max("exists").alias("exists"))
+    found = rows.join(known.where(~F.col("exists")).drop("exists"), ["parent", "value"])
+    return found.select("table_name", "id", "column_name", "value")

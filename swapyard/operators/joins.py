@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 
 def left_join_nullable(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left join on one key, keeping rows whose key is null out of the shuffle.
+    """Left join on one key, spreading the rows whose key is null over all partitions.
 
     A shuffle sends every null key to the same partition; when half of the rows have no key
-    (cash offers have no source ad), that one task would receive half of the table. Rows
-    with a null key cannot match, so they bypass the join and get nulls directly. The right
-    side's column names must differ from the left's.
+    (cash offers have no source ad), that one task would receive half of the table. A second
+    join key spreads them by the left side's ``id``; it is 0 for rows that can match. On the
+    right it is computed from the key, as Spark leaves a constant out of the shuffle. The
+    right side's column names must differ from the left's.
     """
-    keyed = left.where(F.col(left_key).isNotNull())
-    unkeyed = left.where(F.col(left_key).isNull())
-    joined = keyed.join(right, F.col(left_key) == F.col(right_key), "left")
-    filler = unkeyed.select(
-        *left.columns,
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields],
-    )
-    return joined.unionByName(filler)
+    spread = F.when(F.col(left_key).isNotNull(), F.lit(0).cast("long")).otherwise(F.xxhash64("id"))
+    keyed = left.withColumn("_spread", spread)
+    other = right.withColumn("_zero", F.when(F.col(right_key).isNotNull(), F.lit(0).cast("long")))
+    matches = (F.col(left_key) == F.col(right_key)) & (F.col("_spread") == F.col("_zero"))
+    return keyed.join(other, matches, "left").drop("_spread", "_zero")

@@ -128,6 +128,13 @@ PRICE_CASES = [
     ('" 7.5 "', decimal.Decimal("7.50"), None),
     ("1e3", decimal.Decimal("1000.00"), None),
     ("1e20", None, "invalid_value"),
+    ('"1.0049999999999999999999e0"', decimal.Decimal("1.00"), None),
+    ('"-0.00000012345e9"', decimal.Decimal("-123.45"), None),
+    ('"0001.5E+1"', decimal.Decimal("15.00"), None),
+    ('"1e-400"', decimal.Decimal("0.00"), None),
+    ('"1e999999999999"', None, "invalid_value"),
+    ('"9999999999999999.994"', decimal.Decimal("9999999999999999.99"), None),
+    ('"9999999999999999.995"', None, "invalid_value"),
     ("false", None, "missing_field"),
     ("true", None, "invalid_value"),
 ]

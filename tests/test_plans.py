@@ -26,6 +26,17 @@ def test_catalogue_filter_reaches_the_scan(spark, data_dir):
     assert "EqualTo(status,Active)" in plan
 
 
+@pytest.mark.parametrize("name, table, scans", [
+    ("offer_details", "offers", 1), ("ad_offer_arrays", "offers", 1), ("check_foreign_keys", "offers", 2),
+    ("check_foreign_keys", "user_activities", 2), ("check_foreign_keys", "ads", 3),
+])
+def test_large_tables_are_scanned_seldom(spark, data_dir, name, table, scans):
+    df = getattr(reads, name)(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
+    own = {"offers": "target_ads_id#", "user_activities": "action_type#", "ads": "short_description#"}[table]
+    assert plan.count(own) == scans
+
+
 def test_command_line_lists_every_job():
     from swapyard.__main__ import jobs
 
