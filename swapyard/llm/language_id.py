@@ -92,6 +92,11 @@ def fit_languages(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Lang
     return LanguageModel(languages, log_prob.astype(np.float32))
 
 
+def any_language() -> LanguageModel:
+    """A model for corpora without labels: every text with letters is in its one language, ``mis``."""
+    return LanguageModel(["mis"], np.zeros((BUCKETS, 1), np.float32))
+
+
 def score_texts(model: LanguageModel, batch: list[str]) -> np.ndarray:
     """Log-likelihood of each text under each language."""
     out = np.zeros((len(batch), len(model.languages)))
