@@ -6,19 +6,21 @@ contexts of up to ``DEPTH`` preceding bytes form a tree; each context estimates
 Krichevsky-Trofimov rule, and context-tree weighting mixes the estimates of all depths by how well
 each has coded the training texts.
 
-The training counts cover the whole corpus. The tree keeps a context if it precedes at least one
-in ``CONTEXTS`` of all bytes, so each depth has at most ``CONTEXTS`` nodes however large the corpus
-is; the rarer continuations of a context share one node. The finished tree is a table of byte
-probabilities and is sent to every task.
+The tree grows with the corpus: it has every context that the training texts repeat. Those seen
+once share a node under their shorter form, which so learns what follows a new context. Contexts
+with the same last two bytes are weighted together inside a task, and only the 257 shortest
+contexts on the driver. The result is a stored table with the probability of every byte after
+every context that occurs in any text; slices of texts are scored by a join with it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +29,15 @@ from swapyard.llm.text_hashes import hashed_words
 from swapyard.llm.steps import materialize
 
 DEPTH = 5
-CONTEXTS = 1 << 16
+#: Times that training texts have a context which gets a node of its own.
+REPEATED = 2
 #: Words that fill at least one in this many tokens are looked up inside the scoring tasks.
 FREQUENT = 1 << 16
 
 _END = b"\n"
+#: Grams weighted together inside a task, unless more end their context in the same two bytes.
+_CHUNK = 1 << 19
+_BITS = 255
 
 
 def canonical(text: bytes) -> bytes:
@@ -53,55 +59,55 @@ def _scored(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(keep)
 
 
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte to predict after its context, nearest byte first, and where each text starts."""
+    data, ends = _joined(texts)
+    at = _scored(data, ends)
+    grams = np.zeros(len(at), np.int64)
+    for back in [*range(1, DEPTH + 1), 0]:
+        grams = grams << 8 | data[at - back]
+    return grams, np.searchsorted(at, np.concatenate([[0], ends[:-1]]))
+
+
 def count_grams(texts: DataFrame) -> DataFrame:
-    """Counts of every byte with its ``DEPTH`` preceding ones: ``gram`` (last byte lowest), ``n``."""
+    """The grams in each slice of texts: ``slice``, ``gram`` and ``n``, its times in training texts.
+
+    Takes ``slice``, ``held_out`` and ``written``, the canonical text. A gram may have several
+    rows in a slice.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            data, ends = _joined([canonical(t) for t in text_bytes(part.column("text"))])
-            at = _scored(data, ends)
-            grams = np.zeros(len(at), np.int64)
-            for back in range(DEPTH, -1, -1):
-                grams = grams << 8 | data[at - back]
-            found, n = np.unique(grams, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["gram", "n"])
-
-    return texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """``child[node, byte]`` is the node of a context one byte longer (0: none kept);
-    ``log10[node, byte]`` the probability of a byte where ``node`` is the deepest one."""
-
-    child: np.ndarray
-    log10: np.ndarray
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each canonical text."""
-        data, ends = _joined(texts)
-        at = _scored(data, ends)
-        node, live = np.zeros(len(at), np.int32), np.arange(len(at))
-        child = self.child.ravel()
-        for back in range(1, DEPTH + 1):
-            deeper = child[node[live] * 256 + data[at[live] - back]]
-            live, deeper = live[deeper > 0], deeper[deeper > 0]
-            node[live] = deeper
-        logs = self.log10.ravel()[node * 256 + data[at]].astype(np.float64)
-        firsts = np.searchsorted(at, np.concatenate([[0], ends[:-1]]))
-        return np.add.reduceat(logs, firsts)
-
-
-def _bit_counts(bytes_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at the 255 bit positions of the binary tree over byte values."""
-    levels = [bytes_seen.astype(float).reshape(len(bytes_seen), 1 << k, 2, 128 >> k).sum(axis=3) for k in range(8)]
-    both = np.concatenate(levels, axis=1)
-    return both[:, :, 0], both[:, :, 1]
+        for part in slices(batches, "written"):
+            of, kept = part.column("slice").to_numpy(), pc.fill_null(part.column("held_out"), True).to_numpy(False)
+            written = part.column("written").to_pylist()
+            for number in np.unique(of):
+                for held_out in (False, True):
+                    rows = np.flatnonzero((of == number) & (kept == held_out))
+                    if len(rows):
+                        found, n = np.unique(_grams([written[i] for i in rows])[0], return_counts=True)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(found), number)), pa.array(found), pa.array(n * (not held_out))],
+                            ["slice", "gram", "n"],
+                        )
+
+    return texts.select("slice", "held_out", "written").mapInArrow(run, "slice long, gram long, n long")
+
+
+_HALVES = np.concatenate([[0], np.cumsum(np.log(np.arange(1 << 12) + 0.5))])
+_WHOLES = np.concatenate([[0], np.cumsum(np.log(np.arange(1 << 12) + 1.0))])
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural log of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    both = zeros + ones
+    large = both >= len(_WHOLES)
+    if not large.any():
+        return _HALVES[zeros] + _HALVES[ones] - _WHOLES[both]
+    out = np.zeros(both.shape)
+    out[~large] = _log_kt(zeros[~large], ones[~large])
+    zeros, ones = zeros[large], ones[large]
+    out[large] = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return out
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -111,76 +117,168 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def _byte_logs(ones: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte value from the probability of a one at each bit position."""
-    total = np.zeros((len(ones), 256))
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return (ones + 0.5) / (zeros + ones + 1)
+
+
+def _weigh(zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How well contexts code their bits, and the weight of their own estimate in that.
+
+    ``longer`` is how well the contexts one byte longer code the same bits.
+    """
+    alone = _log_kt(zeros, ones)
+    coded = np.logaddexp(alone, longer) - np.log(2)
+    return coded, np.exp(alone - np.log(2) - coded)
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted grams and counts, cut only between contexts that differ in their last two bytes."""
+    held, size, limit = [], 0, _CHUNK
+    for batch in batches:
+        held.append((batch.column("gram").to_numpy(), batch.column("n").to_numpy()))
+        size += batch.num_rows
+        if size >= limit:
+            gram, n = map(np.concatenate, zip(*held))
+            cut = int(np.searchsorted(gram, gram[-1] >> 32 << 32))
+            if cut:
+                yield gram[:cut], n[:cut]
+            held, size = [(gram[cut:], n[cut:])], len(gram) - cut
+            limit = max(_CHUNK, 2 * size)
+    if size:
+        gram, n = map(np.concatenate, zip(*held))
+        yield gram, n
+
+
+def _own_depth(gram: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Length of the longest context of each gram that has its own node; 1 if below two bytes."""
+    depth = np.ones(len(gram), np.int8)
+    for d in range(2, DEPTH + 1):
+        context = gram >> (8 * (DEPTH + 1 - d))
+        starts = np.flatnonzero(np.diff(context, prepend=-1))
+        depth += np.repeat(np.add.reduceat(n, starts) >= REPEATED, np.diff(starts, append=len(gram)))
+    return depth
+
+
+def _weigh_contexts(gram: np.ndarray, n: np.ndarray, top: np.ndarray | None) -> np.ndarray:
+    """Weight all contexts of two bytes and more.
+
+    Without ``top``, returns what contexts of one byte need to know of them: zeros, ones, the
+    zeros and ones of contexts without their own node, and how well the others code theirs, by
+    last byte and bit position. With the result of :func:`_weigh_top`, returns the log10
+    probability of each gram's last byte.
+    """
+    own, byte = _own_depth(gram, n), (gram & 255).astype(np.uint8)
+    sums, logs = np.zeros((5, 256 * _BITS)), np.zeros(len(gram))
     for k in range(8):
-        level = ones[:, (1 << k) - 1 : (2 << k) - 1]
-        bits = np.log10(np.stack([1 - level, level], axis=2)).reshape(len(ones), 2 << k)
-        total += np.repeat(bits, 256 >> (k + 1), axis=1)
-    return total
-
-
-def grow_tree(grams: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
-    """Weight the context tree of the counted ``grams``."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    least = max(1, -(-total // contexts))
-    codes, seen = [np.zeros(1, np.int64)], [np.zeros((1, 256))]
-    for depth in range(DEPTH + 1):
-        mask = (1 << (8 * depth)) - 1
-        cells = grams.groupBy(
-            F.shiftright("gram", 8).bitwiseAND(F.lit(mask)).alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte")
-        ).agg(F.sum("n").alias("n"))
-        kept = cells.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= least)
-        found = cells.join(kept.select("context"), "context").toPandas()
-        if depth == 0:
-            seen[0][0, found["byte"]] = found["n"]
+        before = (byte.astype(np.int64) >> (8 - k)).astype(np.uint8)
+        order = np.argsort(before, kind="stable")
+        bit = (byte[order] >> (7 - k)) & 1
+        # Nodes of one depth are neighbours: sorted by the byte's bits so far, then by context.
+        key, first = before[order].astype(np.int64) << (8 * DEPTH) | gram[order] >> 8, np.arange(len(gram))
+        zeros, ones = n[order] * (1 - bit), n[order] * bit
+        levels, coded = [], None
+        for d in range(DEPTH, 1, -1):
+            starts = np.flatnonzero(np.diff(key, prepend=-1))
+            above = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(key)))
+            if d < DEPTH:
+                rest = np.add.reduceat(np.where(has_node, 0, zeros), starts), np.add.reduceat(np.where(has_node, 0, ones), starts)
+                longer = np.add.reduceat(np.where(has_node, coded, 0), starts) + _log_kt(*rest)
+            zeros, ones = np.add.reduceat(zeros, starts), np.add.reduceat(ones, starts)
+            if d < DEPTH:
+                coded, weight = _weigh(zeros, ones, longer)
+                rest_estimate = _estimate(*rest)
+            else:
+                coded, weight, rest_estimate = _log_kt(zeros, ones), 1.0, 0.0
+            first = first[starts]
+            has_node = own[order[first]] >= d
+            levels.append((above, has_node, weight, _estimate(zeros, ones), rest_estimate))
+            key = key[starts] >> 8
+        place = (key & 255) * _BITS + (1 << k) - 1 + (key >> 8)
+        if top is None:
+            for i, values in enumerate(
+                [zeros, ones, np.where(has_node, 0, zeros), np.where(has_node, 0, ones), np.where(has_node, coded, 0)]
+            ):
+                sums[i] += np.bincount(place, values, 256 * _BITS)
             continue
-        code, row = np.unique(found["context"].to_numpy(np.int64), return_inverse=True)
-        counts = np.zeros((len(code), 256), np.float32)
-        counts[row, found["byte"]] = found["n"]
-        codes.append(code)
-        seen.append(counts)
-    # A kept context's shorter forms are at least as common, so its parent is always kept.
-    parents = [None] + [
-        np.searchsorted(codes[d - 1], codes[d] & ((1 << (8 * (d - 1))) - 1)) for d in range(1, DEPTH + 1)
-    ]
-    first = np.concatenate([[0], np.cumsum([len(c) for c in codes])])
-    child = np.zeros((first[-1], 256), np.int32)
-    log10 = np.zeros((first[-1], 256), np.float32)
-
-    # Upwards: how well each context codes its bits, alone and by way of longer contexts.
-    estimate, weight, rest_estimate = [], [], []
-    below = None
-    for depth in range(DEPTH, -1, -1):
-        zeros, ones = _bit_counts(seen[depth])
-        alone = _log_kt(zeros, ones)
-        estimate.insert(0, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32))
-        if depth == DEPTH:
-            weight.insert(0, np.ones_like(estimate[0]))
-            rest_estimate.insert(0, estimate[0])
-            coded = alone
-        else:
-            rest = seen[depth].copy()
-            np.subtract.at(rest, parents[depth + 1], seen[depth + 1])
-            zeros, ones = _bit_counts(rest)
-            longer = _log_kt(zeros, ones)
-            np.add.at(longer, parents[depth + 1], below)
-            coded = np.logaddexp(alone, longer) - np.log(2)
-            weight.insert(0, np.exp(alone - np.log(2) - coded).astype(np.float32))
-            rest_estimate.insert(0, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32))
-        below = coded
-    # Downwards: mix the estimates along each path.
-    share, mixed = np.ones((1, 255)), np.zeros((1, 255))
-    for depth in range(DEPTH + 1):
-        if depth:
-            share, mixed = share[parents[depth]], mixed[parents[depth]]
-            oldest = codes[depth] >> (8 * (depth - 1))
-            child[first[depth - 1] + parents[depth], oldest] = first[depth] + np.arange(len(codes[depth]))
-        mixed = mixed + share * weight[depth] * estimate[depth]
-        share = share * (1 - weight[depth])
-        log10[first[depth] : first[depth + 1]] = _byte_logs(mixed + share * rest_estimate[depth])
-    return ContextTree(child, log10)
+        share, mixed, one = top[:, place]
+        for above, has_node, weight, estimate, rest_estimate in reversed(levels):
+            mixed = mixed + share * weight * estimate
+            share = share * (1 - weight)
+            one = np.where(has_node, mixed + share * rest_estimate, one)
+            share, mixed, one = share[above], mixed[above], one[above]
+        logs[order] += np.log10(np.where(bit, one, 1 - one))
+    return sums if top is None else logs
+
+
+def _weigh_top(sums: np.ndarray) -> np.ndarray:
+    """Weight the contexts of one byte and of none.
+
+    Returns by last byte and bit position: the share left to longer contexts, the mixture so
+    far, and the probability of a one where no longer context has a node.
+    """
+    sums = sums.reshape(5, 256, _BITS)
+    zeros, ones, rest_zeros, rest_ones = np.rint(sums[:4]).astype(np.int64)
+    coded, weight = _weigh(zeros, ones, sums[4] + _log_kt(rest_zeros, rest_ones))
+    has_node = (zeros + ones)[:, :1] >= REPEATED
+    rest = np.where(has_node, 0, zeros).sum(axis=0), np.where(has_node, 0, ones).sum(axis=0)
+    all_zeros, all_ones = zeros.sum(axis=0), ones.sum(axis=0)
+    _, root = _weigh(all_zeros, all_ones, np.where(has_node, coded, 0).sum(axis=0) + _log_kt(*rest))
+    mixed = root * _estimate(all_zeros, all_ones)
+    alone = mixed + (1 - root) * _estimate(*rest)
+    mixed = mixed + (1 - root) * weight * _estimate(zeros, ones)
+    share = (1 - root) * (1 - weight)
+    one = np.where(has_node, mixed + share * _estimate(rest_zeros, rest_ones), alone)
+    return np.stack([share, mixed, one]).reshape(3, 256 * _BITS)
+
+
+def weigh_grams(grams: DataFrame) -> DataFrame:
+    """log10 probability of the last byte of each gram after its context: ``gram``, ``log10``.
+
+    Takes ``gram`` and ``n``, with one row per gram; those with ``n`` 0 teach nothing.
+    """
+    # The last two bytes of a context lead its gram.
+    together = grams.select("gram", "n").repartition(F.shiftright("gram", 32)).sortWithinPartitions("gram")
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((5, 256 * _BITS))
+        for gram, n in _whole_contexts(batches):
+            total += _weigh_contexts(gram, n, None)
+        used = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[:, used])], ["place", *"abcde"])
+
+    parts = together.mapInArrow(summed, "place long, a double, b double, c double, d double, e double")
+    found = parts.groupBy("place").agg(*[F.sum(c).alias(c) for c in "abcde"]).toPandas()
+    sums = np.zeros((5, 256 * _BITS))
+    sums[:, found["place"].to_numpy(np.int64)] = found[list("abcde")].to_numpy().T
+    top = grams.sparkSession.sparkContext.broadcast(_weigh_top(sums))
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gram, n in _whole_contexts(batches):
+            logs = _weigh_contexts(gram, n, top.value)
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(logs.astype(np.float32))], ["gram", "log10"])
+
+    return together.mapInArrow(weighed, "gram long, log10 float")
+
+
+def score_texts(texts: DataFrame) -> DataFrame:
+    """log10 probability of each text under the tree of those not held out: ``row``, ``score``.
+
+    Takes ``row``, ``slice``, ``held_out`` and ``written``, the canonical text.
+    """
+    found = materialize(count_grams(texts), "byte-grams")
+    logs = materialize(weigh_grams(materialize(found.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")), "gram-scores")
+
+    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
+        gram, log10 = known.column("gram").to_numpy(), known.column("log10").to_numpy()
+        order = np.argsort(gram)
+        gram, log10 = gram[order], log10[order].astype(np.float64)
+        asked, starts = _grams(texts.column("written").to_pylist())
+        scores = np.add.reduceat(log10[np.searchsorted(gram, asked)], starts)
+        return pa.table({"row": texts.column("row"), "score": scores})
+
+    known = found.select("slice", "gram").join(logs, "gram").groupBy("slice")
+    scored = texts.select("row", "slice", "written").groupBy("slice").cogroup(known).applyInArrow(run, "row long, score double")
+    return materialize(scored, "text-scores")
 
 
 def _token_hashes(texts: list[bytes]) -> list[np.ndarray]:
@@ -211,7 +309,6 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     training = docs.where(~held_out)
-    tree = spark.sparkContext.broadcast(grow_tree(materialize(count_grams(training), "byte-grams")))
     counts = materialize(count_tokens_seen(training), "token-counts")
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # At most FREQUENT tokens can each fill one in FREQUENT places.
@@ -221,7 +318,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = frequent.value
-        for part in slices(batches):
+        task = TaskContext.get().partitionId()
+        for nth, part in enumerate(slices(batches)):
             texts = text_bytes(part.column("text"))
             rows = []
             for words in _token_hashes(texts):
@@ -234,25 +332,26 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 [
                     part.column("doc_id"), part.column("held_out"), pa.array(n, pa.int64()), pa.array(n_known, pa.int64()),
                     pa.array(log_sum, pa.float64()), pa.array(rare, pa.list_(pa.int64())),
-                    pa.array(tree.value.score(written)), pa.array([len(t) for t in written], pa.int64()),
+                    pa.array([task << 32 | nth] * len(texts), pa.int64()), pa.array(written, pa.binary()),
                 ],
-                ["doc_id", "held_out", "n_tokens", "n_known", "log_sum", "rare", "score", "n_bytes"],
+                ["doc_id", "held_out", "n_tokens", "n_known", "log_sum", "rare", "slice", "written"],
             )
 
-    scored = materialize(
+    written = materialize(
         docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
             run,
             f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, log_sum double, "
-            "rare array<long>, score double, n_bytes long",
+            "rare array<long>, slice long, written binary",
         ).withColumn("row", F.monotonically_increasing_id()),
-        "scored-texts",
+        "written-texts",
     )
     # Rare tokens find their counts by a join; unseen ones add log10(0 + 1) = 0.
     rare = (
-        scored.select("row", F.explode("rare").alias("token")).join(counts, "token")
+        written.select("row", F.explode("rare").alias("token")).join(counts, "token")
         .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_log"))
     )
-    joined = scored.drop("rare").join(rare, "row", "left")
+    sized = written.withColumn("n_bytes", F.octet_length("written")).drop("rare", "written")
+    joined = sized.join(score_texts(written), "row").join(rare, "row", "left")
     unit = float(np.log10(tokens + kinds + 1))
     return joined.select(
         "doc_id", "held_out", "n_tokens",

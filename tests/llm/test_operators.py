@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swapyard.llm import decontamination, exact_dedup, jaccard_join
-from swapyard.llm.context_tree import canonical, count_grams, grow_tree, score_documents
+from swapyard.llm.context_tree import score_documents, weigh_grams
 from swapyard.llm.cotraining import find_faults
 from swapyard.llm.decontamination import find_contamination
 from swapyard.llm.exact_dedup import find_exact_copies, split_buckets
@@ -275,11 +275,27 @@ def test_model_scores(docs, rows, no_docs):
     assert score_documents(no_docs, held_out).count() == 0
 
 
-def test_tree_probabilities_add_up_and_learn(docs):
-    tree = grow_tree(count_grams(docs))
-    assert np.allclose((10.0 ** tree.log10).sum(axis=1), 1, atol=1e-3)
-    common, strange = tree.score([canonical(b"aaaa aaaa"), canonical(b"zqxj kvwy")])
-    assert common > strange
+def test_tree_probabilities_add_up_and_learn(spark, docs):
+    # Contexts that are often seen, seen once and never, each before every byte value.
+    contexts = {b"aaaaa": 40, b"aaaab": 1, b"zzzzz": 0}
+    rows = [(int.from_bytes(c, "big") << 8 | b, n * (b == 97)) for c, n in contexts.items() for b in range(256)]
+    found = weigh_grams(spark.createDataFrame(rows, "gram long, n long")).toPandas()
+    assert len(found) == len(rows)
+    assert np.allclose((10.0 ** found["log10"]).groupby(found["gram"] // 256).sum(), 1, atol=1e-3)
+    new = spark.createDataFrame([(-1, "aaaa aaaa"), (-2, "zqxj kvwy")], "doc_id long, text string")
+    scores = by_id(score_documents(docs.select("doc_id", "text").union(new), F.col("doc_id") < 0))
+    assert scores[-1].score > scores[-2].score
+
+
+def test_tree_learns_rare_passages_of_a_large_corpus(spark):
+    from tests.llm.conftest import prose
+
+    passage, words, rng = "vjkq wzxy kkvj yqwx zjvk xwqy jzkv", prose(1, 60).split(), random.Random(2)
+    rows = [(i, " ".join(rng.choices(words, k=1000))) for i in range(100)] + [(i, passage) for i in range(100, 103)]
+    new = [(-1, passage), (-2, passage[::-1])]
+    docs = spark.createDataFrame(rows + new, "doc_id long, text string")
+    found = by_id(score_documents(docs, F.col("doc_id") < 0))
+    assert found[-1].bits_per_byte < 0.7 * found[-2].bits_per_byte
 
 
 def test_faults_are_learned(spark, no_docs):
