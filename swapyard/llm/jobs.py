@@ -17,6 +17,7 @@ from swapyard.llm.mixing import mix_sources
 from swapyard.llm.repeated_passages import remove_repeats
 from swapyard.llm.token_counts import count_tokens
 from swapyard.llm.token_files import token_file_digests, write_token_files
+from swapyard.llm.word_runs import collapse_runs, strongest_run
 from swapyard.sources.tables import table_path
 
 
@@ -97,3 +98,14 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document, the strongest one, and what collapsing them leaves."""
+    found = collapse_runs(docs).withColumn("run", strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "run.*",
+        F.expr("run.length * 1000 div run.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
