@@ -13,7 +13,9 @@ from swapyard.llm.decontamination import find_contamination
 from swapyard.llm.exact_dedup import find_exact_copies
 from swapyard.llm.jaccard_join import join_similar
 from swapyard.llm.language_id import fit_languages, identify_languages
+from swapyard.llm.minhash import find_near_copies
 from swapyard.llm.mixing import mix_sources
+from swapyard.llm.phrases import mine_collocations
 from swapyard.llm.repeated_passages import remove_repeats
 from swapyard.llm.token_counts import count_tokens
 from swapyard.llm.token_files import token_file_digests, write_token_files
@@ -109,3 +111,13 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         F.expr("run.length * 1000 div run.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """Phrases of each language that stand together more often than by chance."""
+    return mine_collocations(read_table(spark, base, "documents"))
+
+
+def minhash_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share most of their three-word shingles, and which one stays."""
+    return find_near_copies(read_table(spark, base, "documents"), n=3, num=85, den=100)

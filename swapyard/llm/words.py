@@ -67,11 +67,15 @@ def number_words(words: Words) -> tuple[np.ndarray, pa.Array]:
     return spelled.indices.to_numpy(), spelled.dictionary
 
 
+def hash_spellings(spellings: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each byte string, the same in every task."""
+    return np.frombuffer(b"".join([hashlib.blake2b(w, digest_size=8).digest() for w in spellings]), np.uint64)
+
+
 def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of each word, the same in every task."""
     numbers, different = number_words(words)
-    digests = b"".join([hashlib.blake2b(w, digest_size=8).digest() for w in different.to_pylist()])
-    return np.frombuffer(digests, np.uint64)[numbers]
+    return hash_spellings(different.to_pylist())[numbers]
 
 
 def hash_windows(codes: np.ndarray, length: int) -> np.ndarray:
