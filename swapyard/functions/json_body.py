@@ -1,18 +1,20 @@
 """Reading write-command bodies: raw JSON text as the client sent it.
 
-A body counts only when the whole text is one JSON object under RFC 8259. Spark's own
-JSON parsers are lenient (they stop after the first value and accept comments), so that one
-check runs in Python's strict ``json`` module, a batch of bodies at a time over Arrow. Field
-values are then read inside the JVM from a VARIANT, which keeps the JSON type of each value:
-``0`` and ``"0"`` stay apart, as the required-field rules need.
+A body counts only when the whole text is one JSON object under RFC 8259. Spark's own JSON
+parsers are lenient (they stop after the first value and accept comments), and its VARIANT type
+refuses large and deeply nested bodies. So each body is read once by Python's strict ``json``
+module, a batch at a time over Arrow. That gives the fields that the checks ask for, each with its
+JSON type, so ``0`` and ``"0"`` stay apart. Conversions to column types then run in the JVM.
 """
 
 from __future__ import annotations
 
 import decimal
+import functools
 import json
-import math
+import re
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -25,9 +27,17 @@ from pyspark.sql import types as T
 # executors run it without the package installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Characters of a number that VARIANT reads in any case.
-_LONGEST_NUMBER = 38
+#: What a field holds: nothing that counts, a string, a number, or any other value.
+FALSY, STRING, NUMBER, OTHER = "-", "s", "n", "o"
+
 _DECODER_ERRORS = (ValueError, RecursionError)
+_NUMBER_TEXT = re.compile(r"[ \t\n\r\f\v]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t\n\r\f\v]*")
+_CENT = decimal.Decimal("0.01")
+_PRICE_DIGITS = 16
+
+
+class _Digits(str):
+    """A JSON number as it was written."""
 
 
 def _reject_constant(name: str):
@@ -37,142 +47,117 @@ def _reject_constant(name: str):
 def _dump(value) -> str:
     """JSON text of a parsed value, numbers written exactly as they were read."""
     if isinstance(value, dict):
-        return "{" + ",".join(json.dumps(k) + ":" + _dump(v) for k, v in value.items()) + "}"
+        return "{" + ",".join([json.dumps(k) + ":" + _dump(v) for k, v in value.items()]) + "}"
     if isinstance(value, list):
-        return "[" + ",".join(_dump(v) for v in value) + "]"
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if value is None:
-        return "null"
-    if isinstance(value, (int, decimal.Decimal)):
-        return str(value)
-    return json.dumps(value)
-
-
-def inspect_body(text: str | None) -> tuple[list[str] | None, str | None]:
-    """Keys of a body that is exactly one JSON object, and de-duplicated text if needed.
-
-    Returns ``(None, None)`` when the text is not one strict JSON object. Otherwise the
-    object's distinct top-level keys in code-point order, and, only when Spark's VARIANT parser
-    would refuse the body, the body rewritten as a JavaScript client reads it: the last value
-    of a repeated key, and a number of very many digits as the nearest double.
-    """
-    if text is None:
-        return None, None
-    rewritten = False
-
-    def pairs_hook(pairs):
-        nonlocal rewritten
-        out = {}
-        for k, v in pairs:
-            if k in out:
-                rewritten = True
-                del out[k]
-            out[k] = v
-        return out
-
-    def number(digits: str):
-        nonlocal rewritten
-        if len(digits) <= _LONGEST_NUMBER:
-            return decimal.Decimal(digits)
-        rewritten = True
-        double = float(digits)
-        return decimal.Decimal(repr(double)) if math.isfinite(double) else "Infinity"
+        return "[" + ",".join([_dump(v) for v in value]) + "]"
+    return str(value) if isinstance(value, _Digits) else json.dumps(value)
+
+
+def _plain(digits: str) -> str:
+    """A number without exponent or closing zeros, unless that would take very many digits."""
+    if digits.lstrip("-").isdigit():
+        return digits
+    try:
+        number = decimal.Decimal(digits)
+    except decimal.InvalidOperation:
+        return digits
+    if abs(number.adjusted()) > 40:
+        return digits
+    text = format(number, "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
+def cents(text: str) -> str | None:
+    """A number's text rounded to cents, halves away from zero; null if it is no price.
 
+    Prices have at most 16 digits before the point.
+    """
+    found = _NUMBER_TEXT.fullmatch(text)
+    if not found:
+        return None
+    try:
+        price = decimal.Decimal(found[1])
+    except decimal.InvalidOperation:  # an exponent of very many digits
+        return "0.00" if "e-" in text.lower() else None
+    if not price or price.adjusted() < -3:
+        return "0.00"
+    if price.adjusted() >= _PRICE_DIGITS:
+        return None
+    rounded = price.quantize(_CENT, decimal.ROUND_HALF_UP)
+    return str(rounded) if rounded.adjusted() < _PRICE_DIGITS else None
+
+
+def _typed(value) -> tuple[str, str | None]:
+    """A field's type and text. Falsy are null, "", zero and false, as for a JavaScript reader."""
+    if isinstance(value, _Digits):
+        return (NUMBER, _plain(value)) if float(value) else (FALSY, None)
+    if isinstance(value, str):
+        return (STRING, value) if value else (FALSY, None)
+    return (FALSY, None) if value is None or value is False else (OTHER, _dump(value))
+
+
+def read_body(text: str | None) -> dict | None:
+    """The fields of a body that is exactly one JSON object, else null; a repeated key's last value counts."""
     try:
-        value = json.loads(
-            text,
-            object_pairs_hook=pairs_hook,
-            parse_constant=_reject_constant,
-            parse_int=number,
-            parse_float=number,
-        )
+        value = json.loads(text or "", parse_constant=_reject_constant, parse_int=_Digits, parse_float=_Digits)
     except _DECODER_ERRORS:
-        return None, None
-    if not isinstance(value, dict):
-        return None, None
-    return sorted(map(_storable, value)), (_dump(value) if rewritten else None)
+        return None
+    return value if isinstance(value, dict) else None
 
 
-def _storable(key: str) -> str:
-    """The key with each half of a broken surrogate pair, which UTF-8 cannot hold, replaced."""
-    return key.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+def _storable(text: str | None) -> str | None:
+    """The text with each half of a broken surrogate pair, which UTF-8 cannot hold, replaced."""
+    return text and text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-_INSPECTED = T.StructType([
-    T.StructField("keys", T.ArrayType(T.StringType())),
-    T.StructField("dedup", T.StringType()),
-])
+def inspect_body(text: str | None, fields: Sequence[str] = ()) -> tuple:
+    """``keys``, ``kinds`` and ``texts`` of a body; all null when it is not one JSON object.
 
+    ``keys`` are its top-level keys in order. ``kinds`` has a letter for each of ``fields``, and
+    ``texts`` its text. The text of ``price`` is rounded to cents, and null if it is no number.
+    """
+    body = read_body(text)
+    if body is None:
+        return None, None, None
+    typed = [_typed(body.get(f)) for f in fields]
+    texts = [cents(t) if f == "price" and k in (STRING, NUMBER) else t for f, (k, t) in zip(fields, typed)]
+    keys = list(body)
+    if "\\u" in text:
+        keys, texts = [_storable(k) for k in keys], [_storable(t) for t in texts]
+    return sorted(keys), "".join([k for k, _ in typed]), texts
 
-@F.pandas_udf(_INSPECTED)
-def _inspect_bodies(bodies: pd.Series) -> pd.DataFrame:
-    results = [inspect_body(b) for b in bodies]
-    return pd.DataFrame(
-        {"keys": [r[0] for r in results], "dedup": [r[1] for r in results]}
-    )
 
+_INSPECTED = T.StructType([
+    T.StructField("keys", T.ArrayType(T.StringType())),
+    T.StructField("kinds", T.StringType()),
+    T.StructField("texts", T.ArrayType(T.StringType())),
+])
 
-def inspect_bodies(body: Column) -> Column:
-    """Struct ``(keys, dedup)`` per body; ``keys`` is null when the body is not an object."""
-    return _inspect_bodies(body)
 
+@functools.cache
+def _inspector(fields: tuple[str, ...]):
+    @F.pandas_udf(_INSPECTED)
+    def inspect(bodies: pd.Series) -> pd.DataFrame:
+        # A field's value may be nested deeper than Python's usual limit.
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 100_000))
+        return pd.DataFrame([inspect_body(b, fields) for b in bodies], columns=["keys", "kinds", "texts"], dtype=object)
 
-def body_variant(body: Column, inspected: Column) -> Column:
-    """The body as VARIANT, or null when it is not one JSON object."""
-    text = F.coalesce(inspected["dedup"], body)
-    return F.when(inspected["keys"].isNotNull(), F.try_parse_json(text))
+    return inspect
 
 
-def field(v: Column, name: str) -> Column:
-    """Top-level field ``name`` as VARIANT; SQL null when absent, a VARIANT null for JSON null."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
+def inspect_bodies(body: Column, fields: Sequence[str] = ()) -> Column:
+    """Struct ``(keys, kinds, texts)`` per body, see :func:`inspect_body`."""
+    return _inspector(tuple(fields))(body)
 
 
 @dataclass(frozen=True)
 class JsonValue:
-    """One JSON field: its VARIANT value, its JSON type name and its text form.
-
-    Jobs keep these three as columns of their own, so each is extracted once per row and
-    every check below reads the columns instead of re-reading the VARIANT.
-    """
+    """One field of a body: its type and its text, as columns."""
 
-    value: Column
     kind: Column
     text: Column
 
 
-def json_value(x: Column) -> JsonValue:
-    """The three parts of a VARIANT field (type names: VOID, STRING, BOOLEAN, BIGINT, ...)."""
-    return JsonValue(x, F.schema_of_variant(x), F.try_variant_get(x, "$", "string"))
-
-
-def _is_number(t: Column) -> Column:
-    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith(
-        "DECIMAL"
-    )
-
-
-def is_falsy(j: JsonValue) -> Column:
-    """JavaScript falsiness of a field: absent, JSON null, "", a numeric zero or false.
-
-    ``"0"``, ``" "``, ``"false"``, negative numbers, objects and arrays are truthy.
-    """
-    t = j.kind
-    return (
-        j.value.isNull()
-        | (t == "VOID")
-        | ((t == "STRING") & (j.text == ""))
-        | ((t == "BOOLEAN") & (j.text == "false"))
-        | (_is_number(t) & (F.try_variant_get(j.value, "$", "double") == 0))
-    )
-
-
-def as_text(j: JsonValue) -> Column:
-    """A text field as stored: the JSON string as sent, other values as their JSON text."""
-    return j.text
-
-
 _INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 _PLAIN_NUMBER = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 
@@ -183,74 +168,25 @@ def integer_text(s: Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
-def to_id(j: JsonValue) -> Column:
-    """An id field as bigint: an integral JSON number or a string holding an integer.
+def _numeric(j: JsonValue) -> Column:
+    return F.when(j.kind.isin(STRING, NUMBER), j.text)
 
-    Fractions, booleans, objects, arrays, other text and values outside bigint give null.
-    """
-    t = j.kind
-    whole = F.try_variant_get(j.value, "$", "decimal(38,0)")
-    exact = F.try_variant_get(j.value, "$", "decimal(38,10)")
-    numeric = F.when(
-        whole.isNotNull() & (exact == whole.cast("decimal(38,10)")), whole.try_cast("bigint")
-    )
-    d = F.try_variant_get(j.value, "$", "double")
-    from_double = F.when(d == F.floor(d), d.try_cast("bigint"))
-    return (
-        F.when(t == "STRING", integer_text(j.text))
-        .when(t == "DOUBLE", from_double)
-        .when(_is_number(t), numeric)
-    )
-
-
-def number_text(s: Column) -> Column:
-    """Text holding a decimal number (exponent allowed, white space around) as double."""
-    m = F.regexp_extract(s, _PLAIN_NUMBER, 1)
-    return F.when(m != "", m.try_cast("double"))
 
-
-def _finite(d: Column) -> Column:
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+def to_id(j: JsonValue) -> Column:
+    """An id field as bigint: an integral JSON number or a string holding an integer; else null."""
+    return integer_text(_numeric(j))
 
 
 def to_double(j: JsonValue) -> Column:
-    """A numeric field as double: a JSON number or a string holding a number; else null."""
-    t = j.kind
-    return _finite(
-        F.when(t == "STRING", number_text(j.text)).when(
-            _is_number(t), F.try_variant_get(j.value, "$", "double")
-        )
-    )
-
-
-_DECIMAL_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
-_PRICE_LIMIT = 10**16
+    """A numeric field as double: a JSON number or a string holding a finite number; else null."""
+    digits = F.regexp_extract(_numeric(j), _PLAIN_NUMBER, 1)
+    value = F.when(digits != "", digits.try_cast("double"))
+    return F.when(F.abs(value) != float("inf"), value)
 
 
 def to_price(j: JsonValue) -> Column:
-    """A price as decimal(18,2): rounded to cents, halves away from zero; else null.
-
-    The number's digits are cut after the third decimal before rounding, which rounds exactly
-    whatever digits follow. An exponent only moves the decimal point. Values that do not fit
-    decimal(18,2) give null.
-    """
-    t = j.kind
-    raw = F.when(t == "STRING", F.regexp_extract(j.text, _PLAIN_NUMBER, 1)).when(
-        _is_number(t), j.text
-    )
-    raw = F.when(raw.rlike(_DECIMAL_PARTS) & (raw != ""), raw)
-    whole = F.regexp_extract(raw, _DECIMAL_PARTS, 2)
-    written = F.concat(whole, F.regexp_extract(raw, _DECIMAL_PARTS, 3))
-    digits = F.ltrim(written, F.lit("0"))
-    exponent = F.coalesce(F.regexp_extract(raw, _DECIMAL_PARTS, 4).try_cast("double"), F.lit(0.0))
-    # Digits up to the third decimal; 30 are already too many for a price.
-    kept = F.length(whole) - F.length(written) + F.length(digits) + exponent + 3
-    kept = F.least(F.greatest(kept, F.lit(0.0)), F.lit(30.0)).cast("int")
-    thousandths = F.rpad(F.substring(digits, F.lit(1), kept), kept, F.lit("0")).try_cast("decimal(30,0)")
-    size = F.when((digits == "") | (kept == 0), F.lit(0).cast("decimal(30,0)")).otherwise(thousandths)
-    value = F.round((size * F.lit(0.001).cast("decimal(4,3)")).cast("decimal(38,3)"), 2)
-    value = F.when(F.regexp_extract(raw, _DECIMAL_PARTS, 1) == "-", -value).otherwise(value)
-    return F.when(raw.isNotNull() & (F.abs(value) < F.lit(_PRICE_LIMIT)), value.cast("decimal(18,2)"))
+    """A price, already rounded to cents when the body was read, as decimal(18,2)."""
+    return _numeric(j).try_cast("decimal(18,2)")
 
 
 _STAMP = (
@@ -265,7 +201,7 @@ def to_utc_timestamp_ntz(j: JsonValue) -> Column:
     No offset means UTC. Impossible dates or times and offsets beyond 23:59 give null. The
     parts are assembled directly, so the session time zone plays no part.
     """
-    s = F.when(j.kind == "STRING", j.text)
+    s = F.when(j.kind == STRING, j.text)
 
     def part(i: int) -> Column:
         return F.regexp_extract(s, _STAMP, i).cast("int")

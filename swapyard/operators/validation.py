@@ -60,7 +60,7 @@ def _requires(field: str) -> Column:
     return F.col("kind").isin(kinds)
 
 
-def _convert(field: str, x: Column) -> Column:
+def _convert(field: str, x: jb.JsonValue) -> Column:
     if field in ID_FIELDS:
         return jb.to_id(x)
     if field == "location_distance":
@@ -69,7 +69,7 @@ def _convert(field: str, x: Column) -> Column:
         return jb.to_price(x)
     if field == "created_date":
         return jb.to_utc_timestamp_ntz(x)
-    return jb.as_text(x)
+    return x.text
 
 
 _EXPRESSIONS: dict = {}
@@ -85,15 +85,10 @@ def _check_expressions() -> dict:
     cached = _EXPRESSIONS.get("checks")
     if cached is not None and cached[0] is sc:
         return cached[1]
-    x = {f: jb.JsonValue(F.col(f"_x_{f}"), F.col(f"_t_{f}"), F.col(f"_s_{f}")) for f in ALL_FIELDS}
+    x = {f: jb.JsonValue(F.substring("kinds", i + 1, 1), F.col("texts")[i]) for i, f in enumerate(ALL_FIELDS)}
     exprs: dict = {
-        "extract": [jb.field(F.col("v"), f).alias(f"_x_{f}") for f in ALL_FIELDS],
-        "describe": [c for f in ALL_FIELDS for c in (
-            F.schema_of_variant(f"_x_{f}").alias(f"_t_{f}"),
-            F.try_variant_get(f"_x_{f}", "$", "string").alias(f"_s_{f}"),
-        )],
         "missing": F.when(F.col("parsed"), F.array_compact(
-            F.array(*[F.when(_requires(f) & jb.is_falsy(x[f]), F.lit(f)) for f in ALL_FIELDS])
+            F.array(*[F.when(_requires(f) & (x[f].kind == jb.FALSY), F.lit(f)) for f in ALL_FIELDS])
         )),
     }
     checked = F.col("parsed") & (F.size("missing") == 0)
@@ -124,28 +119,16 @@ def _check_expressions() -> dict:
 def assess(parsed: DataFrame) -> DataFrame:
     """Validate and convert every parsed command in one pass.
 
-    Input: ``seq``, ``kind``, ``path_id``, ``parsed`` and ``v`` (see
+    Input: ``seq``, ``kind``, ``path_id``, ``parsed``, ``kinds`` and ``texts`` (see
     :func:`swapyard.sources.commands.parse_bodies`). Output: the command's columns, the
     ``missing`` and ``bad`` field lists, the first failing ``reason`` (null when valid) with
     its ``fields``, and every field converted to its column type. A converted field is null
     when absent, not required by the kind, or not convertible.
-
-    Each field's VARIANT value, JSON type and text are first extracted into columns of their
-    own, so the checks read them once per row and the plan stays small.
     """
     e = _check_expressions()
-    staged = (
-        parsed.select("*", *e["extract"])
-        .select("*", *e["describe"])
-        .withColumn("missing", e["missing"])
-    )
+    staged = parsed.withColumn("missing", e["missing"])
     staged = staged.select("*", *e["converted"]).withColumn("bad", e["bad"])
-    internal = [f"_{p}_{f}" for f in ALL_FIELDS for p in ("x", "t", "s")]
-    return (
-        staged.withColumn("reason", e["reason"])
-        .withColumn("fields", e["fields"])
-        .drop("v", *internal)
-    )
+    return staged.withColumn("reason", e["reason"]).withColumn("fields", e["fields"]).drop("kinds", "texts")
 
 
 def required_field_report(assessed: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapyard.functions.json_body import body_variant, inspect_bodies
+from swapyard.functions.json_body import inspect_bodies
+from swapyard.operators.validation import ALL_FIELDS
 from swapyard.schemas import WRITE_COMMANDS
 
 
@@ -33,21 +34,16 @@ def distinct_commands(commands: DataFrame, num_partitions: int | None = None) ->
 
 
 def parse_bodies(commands: DataFrame) -> DataFrame:
-    """Add ``parsed`` (the body is one JSON object), its sorted distinct ``keys`` and ``v``.
+    """Add ``parsed`` (the body is one JSON object), its sorted distinct ``keys``, ``kinds`` and ``texts``.
 
-    ``v`` is the body as VARIANT for the field checks; null when ``parsed`` is false.
+    The last two hold the type and the text of every field that some kind of command has.
     """
-    inspected = commands.withColumn("_inspected", inspect_bodies(F.col("body")))
-    return (
-        inspected.withColumn("keys", F.col("_inspected.keys"))
-        .withColumn("parsed", F.col("keys").isNotNull())
-        .withColumn("v", body_variant(F.col("body"), F.col("_inspected")))
-        .drop("_inspected")
-    )
+    inspected = commands.withColumn("_inspected", inspect_bodies(F.col("body"), ALL_FIELDS))
+    return inspected.withColumn("parsed", F.col("_inspected.keys").isNotNull()).select("*", "_inspected.*").drop("_inspected")
 
 
 def parsed_command_log(commands: DataFrame) -> DataFrame:
-    """The write log with copies collapsed and bodies parsed (without the VARIANT)."""
+    """The write log with copies collapsed and bodies parsed."""
     return parse_bodies(distinct_commands(commands)).select(
         "seq", "kind", "path_id", "received_at", "body", "copies", "parsed", "keys"
     )

@@ -12,7 +12,19 @@ import decimal
 import json
 import re
 
-from swapyard.operators.validation import ID_FIELDS, REQUIRED_FIELDS, TEXT_FIELDS
+AD = ["name", "type", "short_description", "description", "image_url", "seller_id", "location_distance", "status", "collection_id"]
+REQUIRED_FIELDS = {
+    "ads.create": AD,
+    "ads.update": AD,
+    "offer.goods": ["source_ads_id", "target_ads_id", "owner_id", "status"],
+    "offer.cash": ["price", "target_ads_id", "owner_id", "status"],
+    "offer.status": ["offer_id", "status"],
+    "ads.interaction": ["user_id", "ads_id", "action_type"],
+    "ads.heart": ["user_id", "ads_id"],
+    "offer.import": ["target_ads_id", "owner_id", "created_date", "status"],
+}
+TEXT_FIELDS = ["name", "type", "short_description", "description", "image_url", "status", "action_type"]
+ID_FIELDS = ["seller_id", "collection_id", "source_ads_id", "target_ads_id", "owner_id", "offer_id", "user_id", "ads_id"]
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 _WS = "[ \t\n\r\f\v]*"

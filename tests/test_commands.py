@@ -9,9 +9,7 @@ import duckdb
 import pytest
 
 from pyspark.sql import functions as F
-from swapyard.sources.commands import distinct_commands, parse_bodies
-from tests import golden
-from swapyard.functions.json_body import field, inspect_body, json_value, to_utc_timestamp_ntz
+from swapyard.functions.json_body import STRING, JsonValue, inspect_body, to_utc_timestamp_ntz
 from swapyard.operators import validation
 from swapyard.plans import writes as jobs
 from tests import command_rules as rules
@@ -189,15 +187,28 @@ def test_update_path_ids(spark):
 
 
 def test_odd_but_valid_bodies_are_kept(spark):
-    # Made-up bodies: a key holding half a surrogate pair, and numbers of very many digits.
-    bodies = ['{"\\ud800":1,"user_id":2}', '{"user_id":2,"x":' + "7" * 1200 + "}", '{"user_id":2,"x":' + "7" * 5000 + "}"]
-    rows = golden.commands(spark, [(i, "ads.heart", None, b) for i, b in enumerate(bodies)])
-    found = parse_bodies(distinct_commands(rows)).selectExpr("parsed", "try_variant_get(v, '$.user_id', 'int') AS user_id")
-    assert [tuple(r) for r in found.collect()] == [(True, 2)] * 3
+    # Made-up bodies: half a surrogate pair, numbers of very many digits, deep nesting and great length.
+    bodies = [
+        '{"\\ud800":1,"ads_id":3,"user_id":2}', '{"ads_id":3,"user_id":2,"x":' + "7" * 5000 + "}",
+        '{"ads_id":3,"user_id":2,"x":' + "[" * 1100 + "]" * 1100 + "}", '{"ads_id":3,"user_id":2,"x":"' + "y" * (21 << 20) + '"}',
+    ]
+    for body in bodies:
+        row = _assess_bodies(spark, "ads.heart", [body])[0]
+        assert (row.reason, row.ads_id, row.user_id) == (None, 3, 2)
+
+
+def test_values_of_text_fields(spark):
+    # Made-up texts that are no strings, or larger and deeper than usual.
+    cases = [
+        ("12", "12"), ("1.50", "1.5"), ("true", "true"), ('{"a":[1.0,null]}', '{"a":[1.0,null]}'), ('"\\u00e9\\ud800"', "é\ufffd"),
+        ("[" * 1100 + "]" * 1100, "[" * 1100 + "]" * 1100), ('"' + "z" * (17 << 20) + '"', "z" * (17 << 20)),
+    ]
+    bodies = ['{"offer_id": 5, "status": %s}' % raw for raw, _ in cases]
+    for row, (_, text) in zip(_assess_bodies(spark, "offer.status", bodies), cases):
+        assert row.reason is None and row.status == text
 
 
 @pytest.mark.parametrize("text", ["2025-01-01T10:00:60", "2025-01-01T10:00:00\n", "0000-01-01T10:00:00"])
 def test_impossible_times_are_refused(spark, text):
-    value = F.parse_json(F.to_json(F.struct(F.lit(text).alias("t"))))
-    found = spark.range(1).select(to_utc_timestamp_ntz(json_value(field(value, "t"))).alias("t"))
+    found = spark.range(1).select(to_utc_timestamp_ntz(JsonValue(F.lit(STRING), F.lit(text))).alias("t"))
     assert found.first().t is None
