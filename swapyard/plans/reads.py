@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapyard.functions.images import image_count, split_image_urls
-from swapyard.operators import browse, cards, integrity, listings, offers, summaries
+from swapyard.operators import browse, cards, circles, integrity, listings, offers, promises, recommendations, summaries
 from swapyard.operators.ranking import newest_first, rank_within
 from swapyard.sources import sinks
 from swapyard.sources.storage import materialize, new_run_dir
@@ -230,3 +230,18 @@ def collection_demand(spark: SparkSession, base: str) -> DataFrame:
 def stale_listings_report(spark: SparkSession, base: str, since: str = "2025-01-01 00:00:00") -> DataFrame:
     """Active ads without offers or interactions since a UTC time, for a listing clean-up."""
     return summaries.stale_listings(_market(spark, base), F.lit(since).cast("timestamp_ntz"))
+
+
+def swap_circles(spark: SparkSession, base: str) -> DataFrame:
+    """Open swap offers that a circle of users could settle together."""
+    return circles.swap_circles(read_named(spark, base, "offers"), read_named(spark, base, "ads"))
+
+
+def double_promised_ads(spark: SparkSession, base: str) -> DataFrame:
+    """Ads that several accepted offers promise away, one row per promise."""
+    return promises.double_promised(read_named(spark, base, "offers"), read_named(spark, base, "ads"))
+
+
+def recommend_ads(spark: SparkSession, base: str) -> DataFrame:
+    """The ten ads most likely to interest each active user."""
+    return recommendations.recommend(*(read_named(spark, base, t) for t in ("users", "ads", "user_activities")))

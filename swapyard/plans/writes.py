@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapyard.functions.clock import resolve_now, timestamp_literal
-from swapyard.operators import validation, writes
+from swapyard.operators import history, validation, writes
 from swapyard.sources.commands import distinct_commands, parse_bodies, parsed_command_log
 from swapyard.sources.storage import materialize, new_run_dir
 from swapyard.sources.tables import read_named
@@ -170,3 +170,8 @@ def apply_command_log(spark: SparkSession, base: str, now: dt.datetime | str | N
     result.user_activities.write.parquet(f"{run}/user_activities")
     quarantine(commands, run)
     return outcomes
+
+
+def ad_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every state that each stored ad has been in, from its creation to its last update."""
+    return history.ad_versions(read_named(spark, base, "ads"), checked_commands(spark, base, ["ads.update"]))
