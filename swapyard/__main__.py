@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("base", nargs="?", help="folder holding one <table>.parquet per table")
     parser.add_argument("output", nargs="?", help="new folder for the result")
+    parser.add_argument("--run", help="folder that a write or stream job keeps its tables and progress in")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -49,8 +50,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job, a base folder and an output folder")
     from pyspark.sql import SparkSession
 
+    job = available[args.job]
+    if args.run and "run" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps nothing in a run folder")
     spark = SparkSession.builder.appName(f"swapyard-{args.job}").getOrCreate()
-    available[args.job](spark, args.base).write.parquet(args.output)
+    job(spark, args.base, **({"run": args.run} if args.run else {})).write.parquet(args.output)
     return 0
 
 

@@ -1,9 +1,9 @@
 """The write log as a stream: continuous inserts, updates and the whole log.
 
-New ids are ``base + seq`` with ``base`` the table's largest id when the stream starts; it
-is read from the starting snapshot, so a restart computes the same value. Updates are kept
-as a change table; the current table is the snapshot with, per row, the valid change of
-largest ``seq`` applied, whichever micro-batch brought it.
+New ids are ``base + seq`` with ``base`` the table's largest id when the stream first starts. It is
+kept with the stream's output, so a later start goes on with the same numbers even if the table has
+grown. Updates are kept as a change table; the current table is the snapshot with, per row, the
+valid change of largest ``seq`` applied, whichever micro-batch brought it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swapyard.operators import validation, writes
 from swapyard.schemas import TABLES
 from swapyard.sources.commands import parse_bodies
+from swapyard.sources.storage import write_once
 from swapyard.streaming.io import run_available, write_batch
 
 UPDATE_KEYS = {"ads.update": "path_ad_id", "offer.status": "offer_id"}
@@ -28,10 +29,10 @@ def write_time() -> Column:
     return F.date_trunc("second", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
 
 
-def largest_id(table: DataFrame) -> int:
-    """The table's largest id, 0 when empty: one number read when a stream starts."""
-    value = table.agg(F.max("id")).first()[0]
-    return int(value or 0)
+def largest_id(table: DataFrame, output: str, name: str) -> Column:
+    """The table's largest id, 0 when empty, as it was when the stream first started."""
+    kept = write_once(table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")), f"{output}/largest-ids/{name}")
+    return F.lit(table.sparkSession.read.parquet(kept).first().id).cast("bigint")
 
 
 def distinct_stream(commands: DataFrame, kinds: Sequence[str] | None) -> DataFrame:
@@ -52,7 +53,7 @@ def ingest(commands: DataFrame, kinds: list[str], table: DataFrame, output: str,
     ``<output>/<table>`` and refused commands under ``rejected``.
     """
     table_name = writes.TABLE_OF_KIND[kinds[0]]
-    base = F.lit(largest_id(table)).cast("bigint")
+    base = largest_id(table, output, table_name)
     columns = [f.name for f in TABLES[table_name].fields]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -98,11 +99,11 @@ def stream_log(commands: DataFrame, ads: DataFrame, offers: DataFrame, activitie
     """Continuously apply the whole write log, one outcome per command.
 
     Per micro-batch: ``outcomes``; new rows under ``ads``, ``offers`` and
-    ``user_activities``; valid updates that name an existing row under ``changes``; and
-    refused commands under ``rejected``. Updates match the starting snapshot only.
+    ``user_activities``; valid updates that name an existing row under ``ads-changes`` and
+    ``offers-changes``; and refused commands under ``rejected``. Updates match the starting snapshot only.
     """
     tables = {"ads": ads, "offers": offers, "user_activities": activities}
-    bases = {name: F.lit(largest_id(t)).cast("bigint") for name, t in tables.items()}
+    bases = {name: largest_id(t, output, name) for name, t in tables.items()}
     kinds_of = {
         name: [k for k in writes.INSERT_KINDS if writes.TABLE_OF_KIND[k] == name] for name in tables
     }
@@ -133,10 +134,10 @@ def stream_log(commands: DataFrame, ads: DataFrame, offers: DataFrame, activitie
             columns = [f.name for f in TABLES[name].fields]
             write_batch(inserted[name].where(F.col("outcome") == "inserted").select(*columns),
                         output, name, batch_id)
-        changes = staged.join(updated, "seq", "left_semi").select(
-            "seq", "kind", "reason", "path_ad_id", "offer_id", *validation.AD_FIELDS
-        )
-        write_batch(changes, output, "changes", batch_id)
+        changes = staged.join(updated, "seq", "left_semi")
+        for kind, key in UPDATE_KEYS.items():
+            write_batch(changes.where(F.col("kind") == kind).select("seq", "kind", "reason", key, *UPDATE_FIELDS[kind]),
+                        output, f"{writes.TABLE_OF_KIND[kind]}-changes", batch_id)
         write_batch(validation.rejections(staged), output, "rejected", batch_id)
 
     return run_available(distinct_stream(commands, None), handle, checkpoint)

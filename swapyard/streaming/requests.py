@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swapyard.operators import browse, cards
 from swapyard.operators.ranking import group_sizes
-from swapyard.sources.storage import materialize
+from swapyard.sources.storage import materialize, paths_like
 from swapyard.sources.tables import Market
 from swapyard.streaming.io import run_available, write_batch
 
@@ -32,11 +32,8 @@ def _serving_tables(spark: SparkSession, output: str, tables: dict[str, DataFram
     Each start that finds no such set writes a new one, so that a set left half written by a
     crash is never read. A set is whole once its last table is.
     """
-    root, last = f"{output}/serving", list(tables)[-1]
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/*/{last}/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    whole = sorted(f.getPath().getParent().getParent().toString() for f in found or [])
+    root, end = f"{output}/serving", f"/{list(tables)[-1]}/_SUCCESS"
+    whole = [path.removesuffix(end) for path in paths_like(spark, f"{root}/*{end}")]
     folder = whole[0] if whole else f"{root}/{uuid.uuid4().hex}"
     if not whole:
         for name, table in tables.items():
