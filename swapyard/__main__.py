@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from swapyard.plans import reads, streams, writes
+from swapyard.plans import monthly, reads, streams, writes
 
-_MODULES = (reads, writes, streams)
+_MODULES = (reads, writes, monthly, streams)
 
 
 def jobs() -> dict:

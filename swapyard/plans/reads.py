@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapyard.functions.images import image_count, split_image_urls
-from swapyard.operators import browse, cards, circles, integrity, listings, offers, promises, recommendations, summaries
+from swapyard.operators import (
+    activity, browse, cards, circles, integrity, listings, offers, promises, recommendations, search, summaries,
+)
 from swapyard.operators.ranking import newest_first, rank_within
 from swapyard.sources import sinks
-from swapyard.sources.storage import materialize, new_run_dir
+from swapyard.sources.storage import materialize, new_run_dir, write_once
 from swapyard.sources.tables import load_market, read_named, snapshot_counts
 
 
@@ -245,3 +247,23 @@ def double_promised_ads(spark: SparkSession, base: str) -> DataFrame:
 def recommend_ads(spark: SparkSession, base: str) -> DataFrame:
     """The ten ads most likely to interest each active user."""
     return recommendations.recommend(*(read_named(spark, base, t) for t in ("users", "ads", "user_activities")))
+
+
+def daily_market_report(spark: SparkSession, base: str) -> DataFrame:
+    """New users, ads and offers, interactions and active users, day by day."""
+    return activity.daily_report(_market(spark, base))
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many users of each sign-up month are active in the months after."""
+    return activity.retention(_market(spark, base))
+
+
+def search_index(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write a ranked word index over all Active ads to ``path``, by default a new shared folder.
+
+    The files are sorted by word, so looking up one word reads only the few blocks that hold it.
+    """
+    index = search.word_index(read_named(spark, base, "ads"))
+    by_word = index.repartitionByRange("word", "ads_id").sortWithinPartitions("word", "ads_id")
+    return spark.read.parquet(write_once(by_word, path or new_run_dir(spark, "search-index")))
