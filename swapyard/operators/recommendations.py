@@ -66,20 +66,24 @@ def recommend(users: DataFrame, ads: DataFrame, activities: DataFrame, top: int
         .groupBy("user_id", "overall", "list").agg(F.array(*[F.count_if(before < k) for k in range(1, top + 1)]).alias("skipped"))
     )
 
-    lists = tastes.select("user_id", F.lit(False).alias("overall"), F.col("shelf").alias("list")).unionByName(
-        per_user.select("user_id", F.lit(True).alias("overall"), F.lit(0).cast("long").alias("list"))
-    )
-    found = (
-        lists.join(skipped, ["user_id", "overall", "list"], "left")
-        .select("user_id", "overall", "list", F.explode(_first_new("skipped", top)).alias("place"))
-        .join(ranked, ["overall", "list", "place"]).select("user_id", "ads_id", "shelf", "fans").distinct()
-    )
+    skipped = materialize(skipped, "skipped-ads")
+
+    def first_new_ads(lists: DataFrame) -> DataFrame:
+        places = _first_new("skipped", top)
+        return (
+            lists.join(skipped, ["user_id", "overall", "list"], "left").withColumn("place", F.explode(places))
+            .join(ranked, ["overall", "list", "place"])
+            .select("user_id", "ads_id", "shelf", F.log(F.col("fans") * F.col("taste") / (F.col("all_visits") + SHARED_TASTE)).alias("score"))
+        )
+
     everybody = F.lit(SHARED_TASTE) / traffic.agg(F.sum("traffic")).scalar()
-    taste = F.coalesce("visits", F.lit(0)) / F.col("traffic") + everybody
-    scored = (
-        found.join(tastes, ["user_id", "shelf"], "left").join(traffic, "shelf").join(per_user, "user_id")
-        .withColumn("score", F.log(F.col("fans") * taste / (F.col("all_visits") + SHARED_TASTE)))
+    known = tastes.join(traffic, "shelf").join(per_user, "user_id").select(
+        "user_id", F.lit(False).alias("overall"), F.col("shelf").alias("list"), "all_visits",
+        (F.col("visits") / F.col("traffic") + everybody).alias("taste"),
     )
+    anywhere = per_user.select("user_id", F.lit(True).alias("overall"), F.lit(0).cast("long").alias("list"), "all_visits", everybody.alias("taste"))
+    # An ad found overall on a shelf that the user knows is among the first new ones there too.
+    scored = first_new_ads(known).unionByName(first_new_ads(anywhere).join(tastes, ["user_id", "shelf"], "left_anti"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "ads_id")
     return (
         scored.withColumn("position", F.row_number().over(best).cast("long")).where(F.col("position") <= top)
