@@ -13,6 +13,7 @@ equi-join on (collection, rank): no per-request query and no scan per collection
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -209,23 +210,23 @@ def unmatched_requests(requests: DataFrame, ads: DataFrame) -> DataFrame:
     Decided from collection sizes and ad existence alone, without building any card.
     """
     reqs = distinct_requests(requests, CARD_ROUTES)
-    sizes = group_sizes(ads.join(needed_collections(reqs), "collection_id", "left_semi"), "collection_id")
-    found_ads = ads.select(F.col("id").alias("_found")).join(
-        reqs.where(F.col("ads_id").isNotNull()).select(F.col("ads_id").alias("_found")).distinct(),
-        "_found", "left_semi",
-    )
-    r = reqs.join(sizes, "collection_id", "left").join(
-        found_ads, F.col("ads_id") == F.col("_found"), "left"
-    )
-    n = F.coalesce(F.col("collection_size"), F.lit(0))
-    k = F.col("current_index")
-    coll = F.col("collection_id").isNotNull()
+    reason = F.lit("not_found").alias("reason")
+    # Each kind of request meets only the table it asks about: requests without a value for the
+    # other one's key would all land in one task there.
+    details = reqs.where("route = 'detail'")
+    asked = details.where("ads_id is not null")
+    asked_ads = ads.select(F.col("id").alias("ads_id")).join(asked.select("ads_id").distinct(), "ads_id", "left_semi")
+    unknown_ads = asked.join(asked_ads, "ads_id", "left_anti").unionByName(details.where("ads_id is null"))
+
+    steps = reqs.where("route <> 'detail'")
+    placed = steps.where("collection_id is not null")
+    sizes = group_sizes(ads.join(needed_collections(placed), "collection_id", "left_semi"), "collection_id")
+    n, k = F.coalesce(F.col("collection_size"), F.lit(0)), F.col("current_index")
     answered = (
-        F.when(F.col("route") == "detail", F.col("_found").isNotNull())
-        .when(F.col("route") == "first", coll & (n > 0))
-        .when(F.col("route") == "next", coll & k.isNotNull() & (F.greatest(k, F.lit(0)) < n))
-        .when(F.col("route") == "previous", coll & k.isNotNull() & (F.least(F.greatest(k, F.lit(1)) - 1, n) >= 1))
-    )
-    return r.where(~F.coalesce(answered, F.lit(False))).select(
-        "request_id", "route", F.lit("not_found").alias("reason")
+        F.when(F.col("route") == "first", n > 0)
+        .when(F.col("route") == "next", k.isNotNull() & (F.greatest(k, F.lit(0)) < n))
+        .when(F.col("route") == "previous", k.isNotNull() & (F.least(F.greatest(k, F.lit(1)) - 1, n) >= 1))
     )
+    unanswered = placed.join(sizes, "collection_id", "left").where(~F.coalesce(answered, F.lit(False)))
+    parts = [unknown_ads, unanswered, steps.where("collection_id is null")]
+    return reduce(DataFrame.unionByName, [p.select("request_id", "route", reason) for p in parts])

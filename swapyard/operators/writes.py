@@ -153,18 +153,18 @@ def update_offer_status(offers: DataFrame, commands: DataFrame) -> DataFrame:
 def update_outcomes(commands: DataFrame, kind: str, key: str, table: DataFrame) -> DataFrame:
     """Per command of an update ``kind``: updated, no_match (no such row) or rejected."""
     rows = commands.where(F.col("kind") == kind)
+    table_name = F.lit(TABLE_OF_KIND[kind]).alias("table_name")
     ids = table.select(F.col("id").alias("_exists"))
-    joined = rows.join(ids, F.col(key) == F.col("_exists"), "left")
-    outcome = (
-        F.when(F.col("reason").isNotNull(), F.lit("rejected"))
-        .when(F.col("_exists").isNotNull(), F.lit("updated"))
-        .otherwise(F.lit("no_match"))
+    valid = rows.where(F.col("reason").isNull()).select("seq", "kind", "reason", F.col(key).alias("row_id"))
+    found = valid.join(ids, F.col("row_id") == F.col("_exists"), "left").select(
+        "seq", "kind", F.when(F.col("_exists").isNotNull(), F.lit("updated")).otherwise(F.lit("no_match")).alias("outcome"),
+        "reason", table_name, "row_id",
     )
-    return joined.select(
-        "seq", "kind", outcome.alias("outcome"), "reason",
-        F.lit(TABLE_OF_KIND[kind]).alias("table_name"),
-        F.when(F.col("reason").isNull(), F.col(key)).alias("row_id"),
+    # Refused commands have no row to look for, and would all meet in one task.
+    refused = rows.where(F.col("reason").isNotNull()).select(
+        "seq", "kind", F.lit("rejected").alias("outcome"), "reason", table_name, F.lit(None).cast("long").alias("row_id")
     )
+    return found.unionByName(refused)
 
 
 @dataclass(frozen=True)
