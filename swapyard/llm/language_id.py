@@ -7,7 +7,6 @@ one sparse sum per batch.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ NGRAMS = (1, 2, 3)
 #: Labelled documents used for fitting, at most (about): chosen by a hash of their id.
 MAX_LABELLED = 20_000
 
-_LETTER = re.compile(r"[^\W\d_]")
 _MIX = np.uint32(0x9E3779B1)
 #: N-grams scored together; bounds the memory that a long text takes.
 _CHUNK = 1 << 20
@@ -123,7 +121,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[st
         model = sent.value
         for part in slices(batches, "_text"):
             batch = texts(part.column("_text"))
-            readable = [bool(model.languages and _LETTER.search(t)) for t in batch]
+            readable = [bool(model.languages) and any(map(str.isalpha, t)) for t in batch]
             names, scores = [UNDETERMINED] * len(batch), [0.0] * len(batch)
             rows = [i for i, ok in enumerate(readable) if ok]
             if rows:
