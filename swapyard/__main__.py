@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from swapyard.plans import monthly, reads, streams, writes
+from swapyard.plans import monthly, privacy, reads, streams, writes
 
-_MODULES = (reads, writes, monthly, streams)
+_MODULES = (reads, writes, monthly, privacy, streams)
 
 
 def jobs() -> dict:

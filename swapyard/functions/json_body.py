@@ -88,9 +88,12 @@ def cents(text: str) -> str | None:
 
 
 def _typed(value) -> tuple[str, str | None]:
-    """A field's type and text. Falsy are null, "", zero and false, as for a JavaScript reader."""
+    """A field's type and text. Falsy are null, "", zero and false, as for a JavaScript reader.
+
+    Of the falsy ones, only zero has a text.
+    """
     if isinstance(value, _Digits):
-        return (NUMBER, _plain(value)) if float(value) else (FALSY, None)
+        return (NUMBER if float(value) else FALSY), _plain(value)
     if isinstance(value, str):
         return (STRING, value) if value else (FALSY, None)
     return (FALSY, None) if value is None or value is False else (OTHER, _dump(value))

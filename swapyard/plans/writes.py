@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapyard.functions.clock import resolve_now, timestamp_literal
-from swapyard.operators import history, validation, writes
+from swapyard.operators import history, past_pages, validation, writes
+from swapyard.operators.browse import distinct_requests
 from swapyard.sources.commands import distinct_commands, parse_bodies, parsed_command_log
 from swapyard.sources.storage import materialize, new_run_dir, write_once
-from swapyard.sources.tables import read_named
+from swapyard.sources.tables import load_market, read_named
 
 OFFER_OUTCOME_COLUMNS = [
     "seq", "outcome", "reason", "id", "type", "source_ads_id", "target_ads_id", "owner_id",
@@ -189,3 +190,9 @@ def apply_command_log(spark: SparkSession, base: str, now: dt.datetime | str | N
 def ad_history(spark: SparkSession, base: str) -> DataFrame:
     """Every state that each stored ad has been in, from its creation to its last update."""
     return history.ad_versions(read_named(spark, base, "ads"), checked_commands(spark, base, ["ads.update"]))
+
+
+def ad_pages_as_seen(spark: SparkSession, base: str) -> DataFrame:
+    """The page each detail request showed, before later commands changed the ad or its offers."""
+    requests = distinct_requests(read_named(spark, base, "view_requests"), ["detail"])
+    return past_pages.pages_as_seen(requests, load_market(spark, base), checked_commands(spark, base))
