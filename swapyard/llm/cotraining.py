@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from swapyard.llm.arrow_tasks import slices, texts
 from swapyard.llm.decontamination import words
+from swapyard.llm.steps import materialize
 
 #: Labelled documents used at most (about), chosen by a hash of their id.
 MAX_LABELLED = 20_000
@@ -39,6 +40,7 @@ _CLEAR = 4.0
 _SYMBOLS = re.compile(r"[^\w\s]{2,}|[|<>{}\\@#$%^*_=+~]")
 _CAPITALS = re.compile("[A-ZÀ-ÖØ-Þ]")
 VIEWS = ("text", "metadata")
+_SEEN = [f"seen_{view}" for view in VIEWS]
 
 
 def text_features(text: str) -> set[bytes]:
@@ -119,9 +121,30 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return beta
 
 
+def document_features(docs: DataFrame) -> DataFrame:
+    """What both views see of each document: ``doc_id`` and the slots ``seen_text`` and ``seen_metadata``."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            described = list(zip(texts(part.column("text")), part.column("source").to_pylist(), part.column("lang").to_pylist()))
+            seen = [
+                [feature_slots(text_features(text)) for text, _, _ in described],
+                [feature_slots(metadata_features(*row)) for row in described],
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), *(pa.array(slots, pa.list_(pa.int32())) for slots in seen)], ["doc_id", *_SEEN]
+            )
+
+    return docs.select("doc_id", "text", "source", "lang").mapInArrow(
+        run, ", ".join([f"doc_id {id_type}", *(f"{name} array<int>" for name in _SEEN)])
+    )
+
+
 def _views_of(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for text, source, lang in zip(texts(part.column("text")), part.column("source").to_pylist(), part.column("lang").to_pylist()):
-        yield feature_slots(text_features(text)), feature_slots(metadata_features(text, source, lang))
+    """The slots of each row, by view."""
+    seen = [part.column(name) for name in _SEEN]
+    yield from zip(*(np.split(s.flatten().to_numpy(), (s.offsets.to_numpy() - s.offsets[0].as_py())[1:-1]) for s in seen))
 
 
 def _learn(rows: DataFrame, faults: list[str], views: list[list[View]] | None) -> list[list[View]]:
@@ -135,7 +158,7 @@ def _learn(rows: DataFrame, faults: list[str], views: list[list[View]] | None) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The slot after the last counts documents.
         seen = np.zeros(shape, np.int32)
-        for part in slices(batches):
+        for part in filter(len, batches):
             known = [part.column(f).to_pylist() for f in faults]
             for row, slots in enumerate(_views_of(part)):
                 for fault in range(len(faults)):
@@ -152,7 +175,7 @@ def _learn(rows: DataFrame, faults: list[str], views: list[list[View]] | None) -
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(flat[used], pa.int64())], ["cell", "n"])
 
     cells = (
-        rows.select("text", "source", "lang", *faults).mapInArrow(count, "cell long, n long")
+        rows.select(*_SEEN, *faults).mapInArrow(count, "cell long, n long")
         .groupBy("cell").agg(F.sum("n").alias("n"))
         # A feature of one or two documents says nothing clearly.
         .where("n > 2").toPandas()
@@ -180,14 +203,14 @@ def _calibrate(rows: DataFrame, faults: list[str], views: list[list[View]]) -> l
     sent = rows.sparkSession.sparkContext.broadcast(views)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in filter(len, batches):
             scores = _scores(part, sent.value)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(scores.reshape(len(scores), -1))), pa.array(list(zip(*(part.column(f).to_pylist() for f in faults))))],
                 ["scores", "labels"],
             )
 
-    found = rows.select("text", "source", "lang", *faults).mapInArrow(
+    found = rows.select(*_SEEN, *faults).mapInArrow(
         score, "scores array<double>, labels array<long>").collect()
     scores = np.array([r.scores for r in found]).reshape(len(found), len(faults), len(VIEWS))
     combine = []
@@ -217,7 +240,8 @@ def find_faults(
     # The sample has a fixed size, so it may be sent to every task.
     sample = F.broadcast(known.where(place <= int(share * (1 << 24))))
     fold = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("fold")), F.lit(CALIBRATE))
-    docs = docs.select("doc_id", "text", "source", "lang")
+    # Every round reads all features again, which take far longer to find than to read.
+    docs = materialize(document_features(docs), "document-features")
     labelled = docs.join(sample, "doc_id")
     checked = labelled.where(fold == 0)
     views = _learn(labelled.where(fold > 0), faults, None)
@@ -232,7 +256,7 @@ def find_faults(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         views, combine = sent.value
-        for part in slices(batches):
+        for part in filter(len, batches):
             scores = _scores(part, views)
             found = [pa.array(_logistic(scores[:, i] @ c[:-1] + c[-1])) for i, c in enumerate(combine)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *found], ["doc_id", *faults])
