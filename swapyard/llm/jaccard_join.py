@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from swapyard.llm.arrow_tasks import slices, text_bytes
 from swapyard.llm.components import connected_components
 from swapyard.llm.text_hashes import hashed_words, mix
-from swapyard.llm.steps import materialize
+from swapyard.llm.steps import materialize, release
 
 FRAGMENTS = 8
 #: Rounds in which near copies are compared with one leader only.
@@ -228,21 +228,26 @@ def similar_pairs(pairs: DataFrame, segments: DataFrame, num: int, den: int) ->
 def shared_grams(classes: DataFrame) -> DataFrame:
     """N-grams that several sets have in their prefixes: ``gram``, ``set_id``, ``size``, ``pos``, ``rank``.
 
-    ``pos`` counts the n-grams of the set that come before this one in the global order. Sets that share too few n-grams with all others together are left out. ``rank`` is the
-    share of a set's n-grams that others have too, in thousandths: among near copies, the
-    original ranks first.
+    ``pos`` counts the n-grams of the set that come before this one in the global order. Sets that
+    share too few n-grams with all others together are left out. ``rank`` is the share of a set's
+    n-grams that others have too, in thousandths: among near copies, the original ranks first.
     """
     by_gram = Window.partitionBy("gram").orderBy("set_id")
     alone = F.lag("gram").over(by_gram).isNull() & F.lead("gram").over(by_gram).isNull()
-    members = classes.select("set_id", "size", F.posexplode("prefix").alias("pos", "gram"))
+    members, before = classes.select("set_id", "size", F.posexplode("prefix").alias("pos", "gram")), None
     for _ in range(2):
-        shared = materialize(members.withColumn("alone", alone).where("not alone").select("gram", "set_id", "size", "pos"), "shared-grams")
+        several = members.withColumn("alone", alone).where("not alone")
+        shared = materialize(several.select("gram", "set_id", "size", "pos"), "shared-grams")
+        if before is not None:
+            release(before)
         enough = (
             shared.groupBy("set_id", "size").agg(F.count("*").alias("n")).where(F.col("n") >= needed(F.col("size")))
             .select("set_id", (F.col("n") * 1000 / F.col("size")).cast("int").alias("rank"))
         )
-        members = shared.join(enough, "set_id")
-    return materialize(members, "shared-grams")
+        members, before = shared.join(enough, "set_id"), shared
+    members = materialize(members, "shared-grams")
+    release(before)
+    return members
 
 
 def _side(members: DataFrame, name: str) -> DataFrame:
@@ -319,15 +324,21 @@ def join_similar(docs: DataFrame, n: int = 5, num: int = 8, den: int = 10) -> Da
     rows have equal sets and share a component.
     """
     order = learn_order(docs, n)
-    sets = materialize(gram_sets(docs, n, order, num, den), "gram-sets")
+    # The prefixes are the bulk of these tables, which go as soon as the shared n-grams are known.
+    with_prefix = materialize(gram_sets(docs, n, order, num, den), "gram-sets")
+    sets = materialize(with_prefix.drop("prefix"), "set-ids")
     filled = sets.where("n_shingles > 0")
-    classes = filled.groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix")
+    prefixes = with_prefix.where("n_shingles > 0").groupBy("set_id").agg(
+        F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix")
     )
-    classes = materialize(classes, "gram-classes")
-    members = shared_grams(classes)
+    prefixes = materialize(prefixes, "gram-classes")
+    release(with_prefix)
+    members = shared_grams(prefixes)
+    release(prefixes)
+    classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     segments = materialize(gram_segments(docs, members.select("set_id"), n, order), "gram-segments")
     components = connected_components(link_sets(members, segments, num, den)).withColumnRenamed("node", "set_id")
+    release(members, segments)
     labelled = classes.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = labelled.join(smallest, "component").select("set_id", "component_id")
