@@ -11,7 +11,8 @@ that share an n-gram, all are first compared with one of them; only classes that
 different components after that are compared with each other, and of those only pairs that
 share one of the few n-grams that two sets of their sizes can't both lack. In a large group of
 near copies, these are n-grams of the copies' own changes. Such a group thus needs about as many
-comparisons as it has members, and no link is lost.
+comparisons as it has members, and no link is lost. Texts that only have a passage in common are
+told apart by sketches of their sets, which prove that two sets differ in too many n-grams.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ _WORD_SLOTS = 1 << 20
 #: Levels of the global order go to 127; those from here on hold n-grams common in the sample.
 _COMMON = 96
 _ID_SLOTS = 1 << 22
+#: 64-bit words in the sketch of a set.
+_SKETCH_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -151,7 +154,7 @@ def overlap(na: Column, nb: Column, num: int, den: int) -> Column:
 
 
 def gram_sets(docs: DataFrame, n: int, order: GramOrder, num: int, den: int) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``set_id`` (a hash of the set) and ``prefix``."""
+    """Per document: ``doc_id``, ``n_shingles``, ``set_id`` (a hash of the set), ``sketch``, ``prefix``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sent = docs.sparkSession.sparkContext.broadcast(order)
 
@@ -164,13 +167,14 @@ def gram_sets(docs: DataFrame, n: int, order: GramOrder, num: int, den: int) ->
                     part.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_hash(s) for s in sets], pa.int64()),
+                    pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
                     pa.array([s[: prefix_length(len(s), num, den)] if len(s) else s for s in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_id", "prefix"],
+                ["doc_id", "n_shingles", "set_id", "sketch", "prefix"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>"
+        run, f"doc_id {id_type}, n_shingles long, set_id long, sketch array<long>, prefix array<long>"
     )
 
 
@@ -178,6 +182,21 @@ def set_hash(grams: np.ndarray) -> int:
     return int(mix(mix(grams.view(np.uint64)).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """A row of bits, of which each n-gram of the set flips one.
+
+    N-grams that two sets share flip the same bits, so the sets differ in at least as many n-grams
+    as their sketches differ in bits.
+    """
+    flips = np.bincount(grams & (64 * _SKETCH_WORDS - 1), minlength=64 * _SKETCH_WORDS)
+    return np.packbits(flips & 1).view(np.int64)
+
+
+def differing_bits(a: str, b: str) -> Column:
+    """Number of bits in which two columns of sketches differ."""
+    return sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(_SKETCH_WORDS))
+
+
 def gram_segments(docs: DataFrame, wanted: DataFrame, n: int, order: GramOrder) -> DataFrame:
     """The n-grams of each different set in ``wanted``, one row per fragment of the global order.
 
@@ -250,19 +269,20 @@ def shared_grams(classes: DataFrame) -> DataFrame:
     return members
 
 
-def _side(members: DataFrame, name: str) -> DataFrame:
+def _side(members: DataFrame, name: str, *more: str) -> DataFrame:
     return members.select(
         "gram", F.col("set_id").alias(name), F.col("size").alias(f"n{name}"), F.col("pos").alias(f"p{name}"),
-        F.col("component").alias(f"_{name}"),
+        F.col("component").alias(f"_{name}"), *[F.col(c).alias(f"{c}_{name}") for c in more],
     )
 
 
-def link_sets(members: DataFrame, segments: DataFrame, num: int, den: int) -> DataFrame:
+def link_sets(members: DataFrame, segments: DataFrame, sketches: DataFrame, num: int, den: int) -> DataFrame:
     """Links that connect all similar sets: ``a``, ``b``.
 
-    ``members`` comes from :func:`shared_grams`. In each of ``STAR_ROUNDS`` rounds, the sets
-    under an n-gram are compared with the one of highest rank that has not led before. At last
-    all that are still apart are compared with each other.
+    ``members`` comes from :func:`shared_grams`; ``sketches`` has ``set_id`` and ``sketch``. In each
+    of ``STAR_ROUNDS`` rounds, the sets under an n-gram are compared with the one of highest rank
+    that has not led before. At last all that are still apart are compared with each other, unless
+    their sketches show that they are too different.
 
     The k-th n-gram that two similar sets share is followed by all others that they share, so
     it can't come late in either set. Comparing with a leader asks for as many shared n-grams
@@ -276,8 +296,8 @@ def link_sets(members: DataFrame, segments: DataFrame, num: int, den: int) -> Da
     links = tested = None
     labelled = members.withColumn("component", F.col("set_id")).withColumn("led", F.lit(False))
     for step in range(STAR_ROUNDS + 1):
-        one, other = _side(labelled, "a"), _side(labelled, "b")
         if step < STAR_ROUNDS:
+            other = _side(labelled, "b")
             first = F.max(F.struct(~F.col("led"), "rank", "set_id", "size", "pos", "component")).alias("lead")
             one = _side(labelled.groupBy("gram").agg(first).select("gram", "lead.*"), "a")
             early = (F.col("pa") < na - least + asked) & (F.col("pb") < nb - least + asked)
@@ -285,7 +305,10 @@ def link_sets(members: DataFrame, segments: DataFrame, num: int, den: int) -> Da
             found = found.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("shared")).where(F.col("shared") >= asked)
             found = found.drop("shared")
         else:
+            sketched = labelled.join(sketches, "set_id")
+            one, other = _side(sketched, "a", "sketch"), _side(sketched, "b", "sketch")
             one = one.where(F.col("pa") <= na - overlap(na, na, num, den))
+            close &= differing_bits("sketch_a", "sketch_b") <= na + nb - 2 * least
             early = (F.col("pa") <= na - least) & (F.col("pb") <= nb - least)
             found = one.join(other, "gram").where("_a <> _b and (na < nb or na = nb and a < b)").where(close & early)
             found = found.select("a", "b", "na", "nb").distinct()
@@ -337,7 +360,9 @@ def join_similar(docs: DataFrame, n: int = 5, num: int = 8, den: int = 10) -> Da
     release(prefixes)
     classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     segments = materialize(gram_segments(docs, members.select("set_id"), n, order), "gram-segments")
-    components = connected_components(link_sets(members, segments, num, den)).withColumnRenamed("node", "set_id")
+    sketches = filled.select("set_id", "sketch").dropDuplicates(["set_id"])
+    links = link_sets(members, segments, sketches, num, den)
+    components = connected_components(links).withColumnRenamed("node", "set_id")
     release(members, segments)
     labelled = classes.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -126,6 +126,15 @@ def test_prefixes_hold_enough_shared_grams():
         assert jaccard_join.needed(size) <= length <= size
 
 
+def test_sketches_never_differ_more_than_sets():
+    rng = np.random.default_rng(5)
+    for size, changed in [(1, 1), (40, 3), (400, 30), (400, 400), (9000, 500)]:
+        grams = rng.integers(0, 1 << 62, size + changed)
+        a, b = (np.sort(g) for g in (grams[:size], grams[changed:]))
+        differing = sum(int(x).bit_count() for x in (jaccard_join.sketch(a) ^ jaccard_join.sketch(b)).view(np.uint64))
+        assert min(changed, 20) / 2 <= differing <= 2 * changed
+
+
 # Decontamination
 
 
