@@ -119,8 +119,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        for part in slices(batches, "_text"):
-            batch = texts(part.column("_text"))
+        for part in slices(batches):
+            batch = texts(part.column("text"))
             readable = [bool(model.languages) and any(map(str.isalpha, t)) for t in batch]
             names, scores = [UNDETERMINED] * len(batch), [0.0] * len(batch)
             rows = [i for i, ok in enumerate(readable) if ok]
@@ -131,8 +131,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[st
                 for i, b, p in zip(rows, best, posterior):
                     names[i], scores[i] = model.languages[b], float(p)
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[1:], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                [*map(part.column, carry), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 [*carry, "lang_pred", "score"],
             )
 
-    return docs.select(F.col("text").alias("_text"), *carry).mapInArrow(run, schema)
+    return docs.select("text", *[c for c in carry if c != "text"]).mapInArrow(run, schema)
