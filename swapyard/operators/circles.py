@@ -100,17 +100,38 @@ def least_reach(edges: DataFrame) -> DataFrame:
         )
 
 
+def without_dead_ends(edges: DataFrame, one_task: int = ONE_TASK) -> tuple[DataFrame, int]:
+    """The arrows that may lie on a closed chain, and their number.
+
+    Such an arrow starts where another one ends and ends where another one starts. Dropping the rest
+    makes new dead ends. This goes on until a step drops less than a quarter, since a long chain
+    would lose only its ends each time, or until one task can settle what is left.
+    """
+    left = edges.count()
+    while left > one_task:
+        entered, leaving = edges.select(F.col("dst").alias("src")).distinct(), edges.select(F.col("src").alias("dst")).distinct()
+        edges = materialize(edges.join(entered, "src", "left_semi").join(leaving, "dst", "left_semi"), "arrows")
+        before, left = left, edges.count()
+        if 4 * left > 3 * before:
+            break
+    return edges, left
+
+
 def strong_components(edges: DataFrame, one_task: int = ONE_TASK) -> DataFrame:
     """Nodes on closed chains of arrows: ``node`` and ``component``, the smallest node of its component.
 
-    ``edges`` has columns ``src`` and ``dst``. Nodes whose smallest predecessor and successor are
+    ``edges`` has columns ``src`` and ``dst``. Dead ends go first: most users only bid or only sell,
+    so few arrows are left to follow. Nodes whose smallest predecessor and successor are
     one and the same belong to its component. Arrows between nodes that differ in either cannot be
     part of a closed chain and are dropped, which splits the rest into ever smaller graphs. Once at
     most ``one_task`` arrows are left, a single task settles them.
     """
     edges = materialize(edges.select("src", "dst").where("src <> dst").distinct(), "arrows")
     settled = []
-    while (left := edges.count()) > one_task:
+    while True:
+        edges, left = without_dead_ends(edges, one_task)
+        if left <= one_task:
+            break
         labels = least_reach(edges)
         settled.append(labels.where("up = down").select("node", F.col("up").alias("component")))
         rest = labels.where("up <> down")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from swapyard.operators import circles as circles_module
 from swapyard.operators.circles import strong_components, swap_circles
 from swapyard.sources.tables import read_named
 
@@ -54,6 +55,14 @@ def test_components(spark, kind, one_task):
     assert found == circles_of(edges)
 
 
+def test_dead_ends_are_not_followed(spark, monkeypatch):
+    """Users who only bid or only sell are dropped before any arrow is followed over many steps."""
+    monkeypatch.setattr(circles_module, "least_reach", lambda edges: pytest.fail("followed dead ends"))
+    edges = [(i, 0) for i in range(10, 200)] + [(1, i) for i in range(200, 400)] + [(0, 1), (1, 0)]
+    found = strong_components(spark.createDataFrame(edges, "src long, dst long"), one_task=10)
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 2), (1, 0, 2)]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_wishes_in_circles(spark, data_dir, folder):
     offers, ads = (read_named(spark, f"{data_dir}/{folder}", t) for t in ("offers", "ads"))
