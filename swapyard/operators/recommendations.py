@@ -68,22 +68,30 @@ def recommend(users: DataFrame, ads: DataFrame, activities: DataFrame, top: int
 
     skipped = materialize(skipped, "skipped-ads")
 
-    def first_new_ads(lists: DataFrame) -> DataFrame:
-        places = _first_new("skipped", top)
-        return (
-            lists.join(skipped, ["user_id", "overall", "list"], "left").withColumn("place", F.explode(places))
-            .join(ranked, ["overall", "list", "place"])
-            .select("user_id", "ads_id", "shelf", F.log(F.col("fans") * F.col("taste") / (F.col("all_visits") + SHARED_TASTE)).alias("score"))
-        )
+    # Users ask for few different places, mostly the first ones, so a small part of the rankings answers all.
+    first = ranked.select("overall", "list").distinct().withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(top))))
+    further = skipped.select("overall", "list", F.explode(_first_new("skipped", top)).alias("place"))
+    asked = first.unionByName(further).distinct()
+    answers = materialize(ranked.join(asked, ["overall", "list", "place"], "left_semi"), "asked-places")
 
     everybody = F.lit(SHARED_TASTE) / traffic.agg(F.sum("traffic")).scalar()
-    known = tastes.join(traffic, "shelf").join(per_user, "user_id").select(
-        "user_id", F.lit(False).alias("overall"), F.col("shelf").alias("list"), "all_visits",
-        (F.col("visits") / F.col("traffic") + everybody).alias("taste"),
+    # All that is known of a user lies in one row, from which the lists and places to look up follow.
+    known = tastes.join(traffic, "shelf").groupBy("user_id").agg(
+        F.sum("visits").alias("all_visits"),
+        F.collect_list(F.struct(F.lit(False).alias("overall"), F.col("shelf").alias("list"), (F.col("visits") / F.col("traffic") + everybody).alias("taste"))).alias("lists"),
+    )
+    near = skipped.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct(F.struct("overall", "list"), "skipped"))).alias("near"))
+    anywhere = F.array(F.struct(F.lit(True).alias("overall"), F.lit(0).cast("long").alias("list"), everybody.alias("taste")))
+    lists = known.join(near, "user_id", "left").select(
+        "user_id", "all_visits", "near", F.col("lists.list").alias("shelves"), F.inline(F.concat("lists", anywhere))
+    )
+    places = lists.withColumn("skipped", F.element_at("near", F.struct("overall", "list"))).drop("near").withColumn(
+        "place", F.explode(_first_new("skipped", top))
     )
-    anywhere = per_user.select("user_id", F.lit(True).alias("overall"), F.lit(0).cast("long").alias("list"), "all_visits", everybody.alias("taste"))
     # An ad found overall on a shelf that the user knows is among the first new ones there too.
-    scored = first_new_ads(known).unionByName(first_new_ads(anywhere).join(tastes, ["user_id", "shelf"], "left_anti"))
+    scored = places.join(answers, ["overall", "list", "place"]).where(~F.col("overall") | ~F.array_contains("shelves", F.col("shelf"))).select(
+        "user_id", "ads_id", F.log(F.col("fans") * F.col("taste") / (F.col("all_visits") + SHARED_TASTE)).alias("score")
+    )
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "ads_id")
     return (
         scored.withColumn("position", F.row_number().over(best).cast("long")).where(F.col("position") <= top)
