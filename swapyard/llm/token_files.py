@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,31 +34,33 @@ from swapyard.sources.storage import materialize, new_run_dir
 SEQUENCE_LENGTH = 2048
 #: Sequences per record batch of a file.
 _ROWS = 256
-#: Words and pre-tokens that a Python worker remembers before it starts over.
+#: Words and pieces of words that a Python worker remembers before it starts over.
 REMEMBERED = 600_000
 
 
 class WordEncoder:
-    """Encodes texts with a BPE tokenizer that drops white space, word by word.
+    """Encodes texts with a BPE tokenizer that drops white space and encodes words apart.
 
-    Such a tokenizer treats the words between spaces independently, so the ids of a text are
-    the joined ids of its words, and a word is encoded once and then remembered. Words of
-    printable Latin characters, on which Unicode normalization changes nothing, go straight
-    to the tokenizer's BPE model; every other word takes the tokenizer's whole path.
+    Such a tokenizer cuts a text into pieces (letters, digits, signs) and treats them
+    independently, so the ids of a text are the joined ids of its pieces, and a piece is encoded
+    once and then remembered. Texts of printable Latin characters, on which Unicode normalization
+    changes nothing, are cut here. In other texts, this is done with the words that have only such
+    characters, and every other word takes the tokenizer's whole path.
     """
 
-    #: Printable Latin characters that are their own NFC form. ``<|`` may open a special token.
-    _PLAIN = re.compile(r"(?!.*<\|)[!-~¡-¬®-ɏ]+")
+    #: White space and printable Latin characters that are their own NFC form.
+    _PLAIN = re.compile(r"[\t-\r -~¡-¬®-ɏ]*").fullmatch
+    #: The tokenizer's pieces of a plain text in lower case. Letters are listed up to ``ʯ``, as some
+    #: capitals before ``ɏ`` have their small letter there, and two (``ⱥⱦ``) even later.
+    _PIECES = re.compile(
+        r"[a-zªµºß-öø-ʯⱥⱦ]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼½¾]|[^\sa-z0-9ªµºß-öø-ʯⱥⱦ²³¹¼½¾]+"
+    ).findall
 
     def __init__(self, tokenizer_file: str) -> None:
-        import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.split = regex.compile(
-            r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
-        ).findall
         # Byte-level vocabularies write each byte as one visible character: printable Latin-1
         # bytes as themselves, the others as the characters from U+0100 on.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -67,34 +69,50 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.words: dict[str, bytes] = {"": b""}
-        self.pre_tokens: dict[str, bytes] = {}
-
-    def _pre_token(self, piece: str) -> bytes:
-        found = self.pre_tokens.get(piece)
-        if found is None:
-            shown = piece if piece.isascii() else "".join(map(self.byte_chars.__getitem__, piece.encode()))
-            ids = [t.id for t in self.tokenizer.model.tokenize(shown)]
-            found = self.pre_tokens[piece] = np.array(ids, self.dtype).tobytes()
-        return found
+        self.words: dict[str, bytes] = {}
+        self.pieces = _Remembered(self._piece)
+
+    def _piece(self, piece: str) -> bytes:
+        shown = piece if piece.isascii() else "".join(map(self.byte_chars.__getitem__, piece.encode()))
+        return np.array([t.id for t in self.tokenizer.model.tokenize(shown)], self.dtype).tobytes()
+
+    def _is_plain(self, text: str) -> bool:
+        # "<|" may open a special token.
+        return "<|" not in text and self._PLAIN(text) is not None
+
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self._PIECES(text.lower())))
 
-    def _learn(self, words: set[str]) -> None:
+    def _mixed(self, batch: list[str]) -> list[bytes]:
+        split = [t.split(" ") for t in batch]
         rest = []
-        for word in words:
-            if self._PLAIN.fullmatch(word):
-                self.words[word] = b"".join(map(self._pre_token, self.split(word.lower())))
+        for word in {w for words in split for w in words}.difference(self.words):
+            if self._is_plain(word):
+                self.words[word] = self._plain(word)
             else:
                 rest.append(word)
         for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.words[word] = np.array(found.ids, self.dtype).tobytes()
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``dtype``."""
-        split = [t.split(" ") for t in batch]
-        if len(self.words) + len(self.pre_tokens) > REMEMBERED:
+        if len(self.words) + len(self.pieces) > REMEMBERED:
             self.forget()
-        self._learn({w for words in split for w in words}.difference(self.words))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        plain = [self._is_plain(t) for t in batch]
+        mixed = iter(self._mixed([t for t, is_plain in zip(batch, plain) if not is_plain]))
+        return [self._plain(t) if is_plain else next(mixed) for t, is_plain in zip(batch, plain)]
+
+
+class _Remembered(dict):
+    """Values of a function by its argument, computed when first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.find(key)
+        return found
 
 
 @lru_cache(maxsize=2)

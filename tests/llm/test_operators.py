@@ -22,7 +22,7 @@ from swapyard.llm.language_id import fit_languages, identify_languages
 from swapyard.llm.mixing import mix_sources
 from swapyard.llm.repeated_passages import LENGTH, remove_repeats
 from swapyard.llm.token_counts import count_tokens
-from swapyard.llm.token_files import read_documents, token_file_digests, write_token_files
+from swapyard.llm.token_files import WordEncoder, read_documents, token_file_digests, write_token_files
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder")
@@ -255,6 +255,20 @@ def test_token_files(docs, rows, no_docs):
     assert token_file_digests(write_token_files(no_docs, path, end_id=1)).count() == 0
 
 
+@needs_tokenizers
+def test_plain_texts_are_encoded_by_their_pieces():
+    from tests.llm.conftest import prose
+
+    encoder = WordEncoder(f"{TOKENIZERS}/word_bpe_49k.json")
+    signs = [chr(c) for c in [*range(9, 14), *range(32, 127), *range(161, 173), *range(174, 0x250)]]
+    texts = [f"ab{c}cd {c}{c} 1{c}'{c}" for c in signs] + ["we'll, don't 's're _a_b <b>", ""]
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == [e.ids for e in whole]
+    encoder.forget()
+    encoder.encode([" ".join(f"{a}-{b}" for a in prose(1, 50).split() for b in prose(2, 50).split())])
+    assert not encoder.words and len(encoder.pieces) <= 101
+
+
 # Models
 
 
