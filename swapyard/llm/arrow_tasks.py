@@ -23,19 +23,21 @@ def texts(column: pa.Array) -> list[str]:
     return pc.fill_null(column, "").to_pylist()
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice holds about ``SLICE_BYTES`` of text, or one row.
+def slices(
+    batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each slice holds about ``size`` bytes of text, or one row.
 
     Memory then follows the longest single text rather than the number of rows in a batch.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
         start = held = 0
-        for i, size in enumerate(sizes):
-            if i > start and held + size > SLICE_BYTES:
+        for i, more in enumerate(sizes):
+            if i > start and held + more > size:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
-            held += size
+            held += more
         if start < batch.num_rows:
             yield batch.slice(start)
 

@@ -37,6 +37,8 @@ STAR_ROUNDS = 2
 #: amount of work, depends on this sample; the result does not.
 SAMPLE_DOCS = 5_000
 
+#: Bytes of text hashed together. Hashing takes up to a hundred times as much memory.
+_HASHED_BYTES = 1 << 20
 _WORD_SLOTS = 1 << 20
 #: Levels of the global order go to 127; those from here on hold n-grams common in the sample.
 _COMMON = 96
@@ -84,7 +86,7 @@ def learn_order(docs: DataFrame, n: int, sample_docs: int = SAMPLE_DOCS) -> Gram
     chosen = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1 << 24)) <= int(share * (1 << 24))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=_HASHED_BYTES):
             split = hashed_words([t.lower() for t in text_bytes(part.column("text"))])
             slots, times = np.unique(np.concatenate(split) >> np.uint64(44), return_counts=True)
             yield _counted(False, slots, times)
@@ -111,7 +113,7 @@ def learn_order(docs: DataFrame, n: int, sample_docs: int = SAMPLE_DOCS) -> Gram
     order = GramOrder(level, common, common_level, np.zeros(0, np.int64))
 
     def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=_HASHED_BYTES):
             split = hashed_words([t.lower() for t in text_bytes(part.column("text"))])
             found = np.bincount(np.concatenate([ordered_grams(w, n, order) >> 56 for w in split]), minlength=128)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(128)), pa.array(found)], ["level", "n"])
@@ -159,7 +161,7 @@ def gram_sets(docs: DataFrame, n: int, order: GramOrder, num: int, den: int) ->
     sent = docs.sparkSession.sparkContext.broadcast(order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=_HASHED_BYTES):
             split = hashed_words([t.lower() for t in text_bytes(part.column("text"))])
             sets = [ordered_grams(w, n, sent.value) for w in split]
             yield pa.RecordBatch.from_arrays(
@@ -211,7 +213,7 @@ def gram_segments(docs: DataFrame, wanted: DataFrame, n: int, order: GramOrder)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, bits = sent.value
         done: set[int] = set()
-        for part in slices(batches):
+        for part in slices(batches, size=_HASHED_BYTES):
             rows = []
             for words in hashed_words([t.lower() for t in text_bytes(part.column("text"))]):
                 grams = ordered_grams(words, n, order)
