@@ -3,16 +3,21 @@
 Every part of a page is looked up as of the request's time: the ad, the ads given in exchange and
 the offers' states. Such a lookup (:func:`latest_by_then`) sorts questions and changes together
 over many tasks, so an ad that is changed and viewed all the time does not meet in one of them.
+
+Most of what pages show has never changed. An ad's offers are therefore described and gathered once,
+from the stored tables, and meet the requests in the last join. Only what had changed by the time of
+a request is looked up for that request, and replaces the stored values in its page.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapyard.functions.images import split_image_urls
 from swapyard.operators import writes
 from swapyard.operators.joins import left_join_nullable
+from swapyard.operators.offers import offer_details
 from swapyard.operators.ranking import rank_within
 from swapyard.operators.validation import AD_FIELDS
 from swapyard.sources.storage import materialize
@@ -42,16 +47,6 @@ def latest_by_then(asked: DataFrame, changes: DataFrame, block_rows: int = BLOCK
     return found.select("key", "at", F.greatest("within", "before").alias("seq")).where("seq is not null")
 
 
-def _ads_then(asked: DataFrame, ads: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored ads of ``asked`` (``key``, ``at``) as they were then, with the ``seq`` of that state."""
-    states = ads.select("id", F.lit(None).cast("long").alias("seq"), *AD_FIELDS).unionByName(
-        updates.select(F.col("key").alias("id"), "seq", *AD_FIELDS)
-    )
-    changed = latest_by_then(asked, updates)
-    then = asked.join(changed, ["key", "at"], "left").withColumnRenamed("seq", "_seq")
-    return then.join(states, F.col("key").eqNullSafe(F.col("id")) & F.col("_seq").eqNullSafe(F.col("seq"))).drop("_seq", "key")
-
-
 def _inserted(commands: DataFrame, kinds: list[str], base) -> DataFrame:
     """Rows that accepted commands insert, and when each came (``since``)."""
     parts = [
@@ -78,19 +73,32 @@ def _likes(asked: DataFrame, activities: DataFrame, accepted: DataFrame) -> Data
     )
 
 
-def _offers_then(asked: DataFrame, market: Market, accepted: DataFrame) -> DataFrame:
-    """The offers on each asked page, with the status of that time: ``request_id``, ``at`` and offer columns."""
-    none = F.lit(None).cast("timestamp_ntz").alias("since")
-    new = _inserted(accepted, ["offer.goods", "offer.cash", "offer.import"], writes.next_id_base(market.offers))
-    offers = market.offers.select(none, "*").unionByName(new)
-    shown = asked.select("request_id", "at", F.col("ads_id").alias("target_ads_id")).join(offers, "target_ads_id")
-    shown = materialize(shown.where("since is null or since <= at").drop("since", "target_ads_id"), "shown-offers")
-    settled = accepted.where("kind = 'offer.status'").select(
-        F.col("offer_id").alias("key"), F.col("received_at").alias("at"), "seq", F.col("status").alias("_status")
-    ).join(market.offers.select(F.col("id").alias("key")), "key", "left_semi")
-    latest = latest_by_then(shown.select(F.col("id").alias("key"), "at"), settled)
-    changed = latest.join(settled.select("seq", "_status"), "seq").select(F.col("key").alias("id"), "at", "_status")
-    return shown.join(changed, ["id", "at"], "left").withColumn("status", F.coalesce("_status", "status")).drop("_status")
+def _shown(asked: DataFrame, offers: DataFrame, column: str, changes: DataFrame) -> DataFrame:
+    """The offers on each page whose ``column`` is the ``key`` of a change: ``request_id``, ``at``, ``key``."""
+    changing = offers.select("target_ads_id", "since", F.col(column).alias("key")).join(
+        changes.select("key").distinct(), "key", "left_semi"
+    )
+    shown = asked.select("request_id", "at", F.col("ads_id").alias("target_ads_id")).join(changing, "target_ads_id")
+    return shown.where("since is null or since <= at").select("request_id", "at", "key")
+
+
+def _by_request(shown: DataFrame, then: DataFrame, name: str, *fields: Column) -> DataFrame:
+    """What had changed on each page: ``request_id`` and a map from ``key`` to the fields of that time."""
+    entry = F.struct("key", F.struct(*fields))
+    return shown.join(then, ["key", "at"]).groupBy("request_id").agg(F.map_from_entries(F.collect_set(entry)).alias(name))
+
+
+def _offer_then(offer: Column) -> Column:
+    """An offer as its page showed it, from its stored state and the page's changes."""
+    source = F.try_element_at("sources", offer["ads_id"])
+    status = F.try_element_at("statuses", offer["id"])["status"]
+    return F.struct(
+        offer["ads_id"].alias("ads_id"),
+        F.when(source.isNotNull(), source["name"]).otherwise(offer["ads_name"]).alias("ads_name"),
+        F.when(source.isNotNull(), source["image_url"]).otherwise(offer["image_url"]).alias("image_url"),
+        *[offer[c].alias(c) for c in ["type", "price", "owner_name", "created_date"]],
+        F.coalesce(status, offer["status"]).alias("status"),
+    )
 
 
 def pages_as_seen(requests: DataFrame, market: Market, commands: DataFrame) -> DataFrame:
@@ -106,36 +114,45 @@ def pages_as_seen(requests: DataFrame, market: Market, commands: DataFrame) -> D
     ).join(market.ads.select(F.col("id").alias("ads_id")), "ads_id", "left_semi")
     asked = materialize(asked, "asked-pages")
     accepted = commands.where("reason is null")
-    offers = materialize(_offers_then(asked, market, accepted), "offers-then")
+    new = _inserted(accepted, ["offer.goods", "offer.cash", "offer.import"], writes.next_id_base(market.offers))
+    offers = market.offers.select(F.lit(None).cast("timestamp_ntz").alias("since"), "*").unionByName(new)
+
+    settled = accepted.where("kind = 'offer.status'").select(
+        F.col("offer_id").alias("key"), F.col("received_at").alias("at"), "seq", "status"
+    ).join(market.offers.select(F.col("id").alias("key")), "key", "left_semi")
+    shown = materialize(_shown(asked, offers, "id", settled), "settled-offers")
+    latest = latest_by_then(shown, settled).join(settled.select("seq", "status"), "seq")
+    statuses = _by_request(shown, latest, "statuses", F.col("status"))
+
     updates = accepted.where("kind = 'ads.update'").select(
         F.col("path_ad_id").alias("key"), F.col("received_at").alias("at"), "seq", *AD_FIELDS
     ).join(market.ads.select(F.col("id").alias("key")), "key", "left_semi")
-    swaps = offers.where("source_ads_id is not null")
-    wanted = asked.select(F.col("ads_id").alias("key"), "at").unionByName(swaps.select(F.col("source_ads_id").alias("key"), "at"))
-    ads = materialize(_ads_then(wanted.distinct(), market.ads, updates), "ads-then")
+    shown = materialize(_shown(asked, offers, "source_ads_id", updates), "updated-sources")
+    wanted = asked.select(F.col("ads_id").alias("key"), "at").unionByName(shown.select("key", "at"))
+    updated = materialize(latest_by_then(wanted, updates).join(updates.select("seq", *AD_FIELDS), "seq"), "updated-ads")
+    sources = _by_request(shown, updated, "sources", F.col("name"), split_image_urls("image_url").alias("image_url"))
+
+    pages = asked.join(_likes(asked, market.user_activities, accepted), ["viewer_id", "ads_id"], "left")
+    pages = pages.join(statuses, "request_id", "left").join(sources, "request_id", "left")
+    updated = updated.withColumnRenamed("key", "ads_id")
+    stored = market.ads.select(F.col("id").alias("ads_id"), F.lit(None).cast("long").alias("seq"), *AD_FIELDS)
+    pages = pages.join(updated, ["ads_id", "at"], "left_anti").join(stored, "ads_id").unionByName(
+        pages.join(updated, ["ads_id", "at"])
+    ).withColumn("id", F.col("ads_id"))
+    names = market.users.select(F.col("id").alias("_user"), F.col("name").alias("seller_name"))
+    pages = left_join_nullable(pages, names, "seller_id", "_user")
 
-    sources = ads.select(
-        F.col("id").alias("source_ads_id"), "at", F.col("id").alias("ads_id"), F.col("name").alias("ads_name"),
-        split_image_urls("image_url").alias("image_url"),
+    received = offers.join(asked.select(F.col("ads_id").alias("target_ads_id")), "target_ads_id", "left_semi")
+    fields = ["id", "since", "ads_id", "ads_name", "image_url", "type", "price", "owner_name", "created_date", "status"]
+    lists = offer_details(market, received, keep=["since"]).groupBy(F.col("target_ads_id").alias("ads_id")).agg(
+        F.array_sort(F.collect_list(F.struct(*fields))).alias("received")
     )
-    # Offers without an ad in exchange have nothing to look up, and would meet in one task.
-    described = swaps.join(sources, ["source_ads_id", "at"], "left").unionByName(
-        offers.where("source_ads_id is null"), allowMissingColumns=True
-    )
-    names = market.users.select(F.col("id").alias("_user"), F.col("name").alias("_user_name"))
-    described = left_join_nullable(described, names, "owner_id", "_user").withColumnRenamed("_user_name", "owner_name")
-    fields = ["ads_id", "ads_name", "image_url", "type", "price", "owner_name", "created_date", "status"]
-    lists = described.groupBy("request_id").agg(
-        F.array_sort(F.collect_list(F.struct("id", F.struct(*fields).alias("offer")))).alias("offers")
-    ).select("request_id", F.col("offers.offer").alias("offers"))
-
-    likes = _likes(asked, market.user_activities, accepted)
-    pages = asked.join(ads.withColumnRenamed("id", "ads_id"), ["ads_id", "at"]).join(lists, "request_id", "left")
-    pages = pages.join(likes, ["viewer_id", "ads_id"], "left").withColumn("id", F.col("ads_id"))
-    pages = left_join_nullable(pages, names, "seller_id", "_user")
+    by_then = F.filter("received", lambda offer: offer["since"].isNull() | (offer["since"] <= F.col("at")))
+    pages = pages.join(lists, "ads_id", "left").withColumn("offers", F.transform(by_then, _offer_then))
     return pages.select(
         "request_id", F.col("seq").alias("update_seq"), "id", "name", "short_description", "description",
-        split_image_urls("image_url").alias("image_url"), F.col("_user_name").alias("seller_name"), "location_distance",
+        split_image_urls("image_url").alias("image_url"), "seller_name", "location_distance",
         F.coalesce(F.col("always") | (F.col("first_since") <= F.col("at")), F.lit(False)).alias("is_like"),
-        F.coalesce(F.size("offers"), F.lit(0)).cast("long").alias("total_offer"), "offers",
+        F.coalesce(F.size("offers"), F.lit(0)).cast("long").alias("total_offer"),
+        F.when(F.size("offers") > 0, F.col("offers")).alias("offers"),
     )
