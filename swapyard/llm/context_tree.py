@@ -10,7 +10,10 @@ The tree grows with the corpus: it has every context that the training texts rep
 once share a node under their shorter form, which so learns what follows a new context. Contexts
 with the same last two bytes are weighted together inside a task, and only the 257 shortest
 contexts on the driver. The result is a stored table with the probability of every byte after
-every context that occurs in any text; slices of texts are scored by a join with it.
+every context that occurs in any text, from which each slice of texts gets its own.
+
+A slice lists its grams (a byte after its context) once. Between tasks, they travel packed: one row
+holds all grams of a slice whose contexts end in the same two bytes.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from swapyard.llm.arrow_tasks import slices, text_bytes
 from swapyard.llm.text_hashes import hashed_words
-from swapyard.llm.steps import materialize
+from swapyard.llm.steps import materialize, release
 
 DEPTH = 5
 #: Times that training texts have a context which gets a node of its own.
@@ -34,6 +37,14 @@ REPEATED = 2
 #: Words that fill at least one in this many tokens are looked up inside the scoring tasks.
 FREQUENT = 1 << 16
 
+#: A slice has about two to this power bytes of text. Longer slices repeat fewer grams between them.
+SLICE_BITS = 24
+#: At most two to this power texts are scored at once, so that a gram and its text fit 64 bits.
+_TEXT_BITS = 15
+
+#: Bytes of text turned into grams or word hashes at once, which take many times their size.
+_PIECE = 1 << 20
+
 _END = b"\n"
 #: Grams weighted together inside a task, unless more end their context in the same two bytes.
 _CHUNK = 1 << 19
@@ -60,37 +71,96 @@ def _scored(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte to predict after its context, nearest byte first, and where each text starts."""
+    """Every byte to predict after its context, nearest byte first, and how many each text has."""
     data, ends = _joined(texts)
-    at = _scored(data, ends)
-    grams = np.zeros(len(at), np.int64)
+    grams = np.zeros(len(data) - DEPTH, np.int64)
     for back in [*range(1, DEPTH + 1), 0]:
-        grams = grams << 8 | data[at - back]
-    return grams, np.searchsorted(at, np.concatenate([[0], ends[:-1]]))
+        grams <<= 8
+        grams |= data[DEPTH - back : len(data) - back]
+    return grams[_scored(data, ends) - DEPTH], np.diff(ends, prepend=0) - DEPTH
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct grams of all parts, and the sum of each one's counts."""
+    gram, n = map(np.concatenate, zip(*parts))
+    order = np.argsort(gram, kind="stable")
+    gram, n = gram[order], n[order]
+    starts = np.flatnonzero(np.diff(gram, prepend=-1))
+    return gram[starts], np.add.reduceat(n, starts)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Values of four bytes each: the first bytes of all, then the second ones. This compresses well."""
+    return values.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view(kind).ravel()
+
+
+_PACKED = "slice long, ending int, grams binary"
+
+
+def _pack_grams(number: int, gram: np.ndarray, name: str, values: np.ndarray) -> pa.RecordBatch:
+    """Grams and their values of four bytes, a row for each run of contexts with the same last two bytes."""
+    # The last two bytes of a context lead its gram.
+    ending, rest = gram >> 32, gram.astype(np.uint32)
+    starts = np.flatnonzero(np.diff(ending, prepend=-1))
+    parts = [slice(*ends) for ends in zip(starts, np.append(starts[1:], len(gram)))]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.full(len(starts), number)), pa.array(ending[starts].astype(np.int32)),
+            pa.array([_pack(rest[i]) for i in parts], pa.binary()), pa.array([_pack(values[i]) for i in parts], pa.binary()),
+        ],
+        ["slice", "ending", "grams", name],
+    )
+
+
+def _unpack_grams(rows: pa.RecordBatch | pa.Table, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`_pack_grams` packed, from at least one row."""
+    found = [_unpack(p, np.uint32) for p in rows.column("grams").to_pylist()]
+    endings = np.repeat(rows.column("ending").to_numpy().astype(np.int64), [len(f) for f in found])
+    return endings << 32 | np.concatenate(found), np.concatenate([_unpack(p, kind) for p in rows.column(name).to_pylist()])
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """The grams in each slice of texts: ``slice``, ``gram`` and ``n``, its times in training texts.
+    """The grams in each slice of texts, packed, and ``n``, the times of each in training texts.
 
     Takes ``slice``, ``held_out`` and ``written``, the canonical text. A gram may have several
-    rows in a slice.
+    entries in a slice.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "written"):
+        current, held = None, []
+        for part in slices(batches, "written", _PIECE):
             of, kept = part.column("slice").to_numpy(), pc.fill_null(part.column("held_out"), True).to_numpy(False)
             written = part.column("written").to_pylist()
             for number in np.unique(of):
+                if held and number != current:
+                    yield _pack_grams(current, held[0][0], "n", held[0][1].astype(np.uint32))
+                    held = []
+                current = number
                 for held_out in (False, True):
                     rows = np.flatnonzero((of == number) & (kept == held_out))
                     if len(rows):
                         found, n = np.unique(_grams([written[i] for i in rows])[0], return_counts=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(found), number)), pa.array(found), pa.array(n * (not held_out))],
-                            ["slice", "gram", "n"],
-                        )
+                        held.append((found, n * (not held_out)))
+                held = [_summed(held)]
+        if held:
+            yield _pack_grams(current, held[0][0], "n", held[0][1].astype(np.uint32))
+
+    return texts.select("slice", "held_out", "written").mapInArrow(run, f"{_PACKED}, n binary")
+
+
+def sum_grams(found: DataFrame) -> DataFrame:
+    """Add up the packed counts of all slices: ``gram`` and ``n``, with one row per gram."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gram, n in _whole_contexts(_unpack_grams(b, "n", np.uint32) for b in batches if b.num_rows):
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n.astype(np.int64))], ["gram", "n"])
 
-    return texts.select("slice", "held_out", "written").mapInArrow(run, "slice long, gram long, n long")
+    together = found.select("ending", "grams", "n").repartition("ending").sortWithinPartitions("ending")
+    return together.mapInArrow(run, "gram long, n long")
 
 
 _HALVES = np.concatenate([[0], np.cumsum(np.log(np.arange(1 << 12) + 0.5))])
@@ -131,22 +201,28 @@ def _weigh(zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> tuple[np.
     return coded, np.exp(alone - np.log(2) - coded)
 
 
-def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted grams and counts, cut only between contexts that differ in their last two bytes."""
+def _whole_contexts(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted distinct grams and their counts, cut only between contexts that differ in their last two bytes.
+
+    The parts come in the order of these two bytes.
+    """
     held, size, limit = [], 0, _CHUNK
-    for batch in batches:
-        held.append((batch.column("gram").to_numpy(), batch.column("n").to_numpy()))
-        size += batch.num_rows
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
         if size >= limit:
-            gram, n = map(np.concatenate, zip(*held))
+            gram, n = _summed(held)
             cut = int(np.searchsorted(gram, gram[-1] >> 32 << 32))
             if cut:
                 yield gram[:cut], n[:cut]
             held, size = [(gram[cut:], n[cut:])], len(gram) - cut
             limit = max(_CHUNK, 2 * size)
     if size:
-        gram, n = map(np.concatenate, zip(*held))
-        yield gram, n
+        yield _summed(held)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return _whole_contexts((b.column("gram").to_numpy(), b.column("n").to_numpy()) for b in batches)
 
 
 def _own_depth(gram: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -241,7 +317,7 @@ def weigh_grams(grams: DataFrame) -> DataFrame:
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((5, 256 * _BITS))
-        for gram, n in _whole_contexts(batches):
+        for gram, n in _counted(batches):
             total += _weigh_contexts(gram, n, None)
         used = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[:, used])], ["place", *"abcde"])
@@ -253,32 +329,73 @@ def weigh_grams(grams: DataFrame) -> DataFrame:
     top = grams.sparkSession.sparkContext.broadcast(_weigh_top(sums))
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gram, n in _whole_contexts(batches):
+        for gram, n in _counted(batches):
             logs = _weigh_contexts(gram, n, top.value)
             yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(logs.astype(np.float32))], ["gram", "log10"])
 
     return together.mapInArrow(weighed, "gram long, log10 float")
 
 
+def look_up(found: DataFrame, logs: DataFrame) -> DataFrame:
+    """The grams of each slice, packed, with the ``log10`` of each from the result of :func:`weigh_grams`."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _pack_grams(-1, batch.column("gram").to_numpy(), "log10", batch.column("log10").to_numpy())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, known, gram, log10 = None, [], None, None
+        for batch in batches:
+            answers = []
+            for number, ending, grams, logs in zip(*(c.to_pylist() for c in batch.columns)):
+                if number < 0:
+                    if ending != current:
+                        current, known = ending, []
+                    known.append((_unpack(grams, np.uint32), _unpack(logs, np.float32)))
+                    continue
+                if known:
+                    gram, log10 = map(np.concatenate, zip(*known))
+                    order = np.argsort(gram)
+                    gram, log10, known = gram[order], log10[order], []
+                answers.append(_pack(log10[np.searchsorted(gram, _unpack(grams, np.uint32))]))
+            asked = batch.filter(pc.greater_equal(batch.column("slice"), 0))
+            yield asked.set_column(3, "log10", pa.array(answers, pa.binary()))
+
+    # Within an ending, the probabilities (slice -1) come before the slices that ask for them.
+    asked = found.select("slice", "ending", "grams", F.lit(None).cast("binary").alias("log10"))
+    together = logs.mapInArrow(pack, f"{_PACKED}, log10 binary").union(asked)
+    return together.repartition("ending").sortWithinPartitions("ending", "slice").mapInArrow(run, f"{_PACKED}, log10 binary")
+
+
 def score_texts(texts: DataFrame) -> DataFrame:
     """log10 probability of each text under the tree of those not held out: ``row``, ``score``.
 
     Takes ``row``, ``slice``, ``held_out`` and ``written``, the canonical text.
     """
     found = materialize(count_grams(texts), "byte-grams")
-    logs = materialize(weigh_grams(materialize(found.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")), "gram-scores")
+    counts = materialize(sum_grams(found), "gram-counts")
+    logs = materialize(weigh_grams(counts), "gram-scores")
 
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        gram, log10 = known.column("gram").to_numpy(), known.column("log10").to_numpy()
+        gram, log10 = _unpack_grams(known, "log10", np.float32)
         order = np.argsort(gram)
         gram, log10 = gram[order], log10[order].astype(np.float64)
-        asked, starts = _grams(texts.column("written").to_pylist())
-        scores = np.add.reduceat(log10[np.searchsorted(gram, asked)], starts)
-        return pa.table({"row": texts.column("row"), "score": scores})
-
-    known = found.select("slice", "gram").join(logs, "gram").groupBy("slice")
+        scores = []
+        for part in slices(texts.to_batches(1 << _TEXT_BITS), "written", _PIECE):
+            asked, sizes = _grams(part.column("written").to_pylist())
+            # Sorted with the number of its text, each gram is looked up once.
+            asked = np.sort(asked << _TEXT_BITS | np.repeat(np.arange(len(sizes)), sizes))
+            of, asked = asked & ((1 << _TEXT_BITS) - 1), asked >> _TEXT_BITS
+            starts = np.flatnonzero(np.diff(asked, prepend=-1))
+            logs = np.repeat(log10[np.searchsorted(gram, asked[starts])], np.diff(starts, append=len(asked)))
+            scores.append(np.bincount(of, logs, len(sizes)))
+        return pa.table({"row": texts.column("row"), "score": np.concatenate(scores)})
+
+    known = look_up(found, logs).groupBy("slice")
     scored = texts.select("row", "slice", "written").groupBy("slice").cogroup(known).applyInArrow(run, "row long, score double")
-    return materialize(scored, "text-scores")
+    scored = materialize(scored, "text-scores")
+    release(found, counts, logs)
+    return scored
 
 
 def _token_hashes(texts: list[bytes]) -> list[np.ndarray]:
@@ -291,7 +408,8 @@ def count_tokens_seen(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found, n = np.unique(np.concatenate(_token_hashes(text_bytes(part.column("text")))), return_counts=True)
+            tokens = [t for piece in slices([part], size=_PIECE) for t in _token_hashes(text_bytes(piece.column("text")))]
+            found, n = np.unique(np.concatenate(tokens), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["token", "n"])
 
     return texts.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -316,42 +434,58 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     frequent = spark.sparkContext.broadcast((often["token"].to_numpy(np.int64), np.log10(often["n"].to_numpy(float) + 1)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, done = TaskContext.get().partitionId(), 0
+        for part in slices(batches):
+            written = [canonical(t) for t in text_bytes(part.column("text"))]
+            number = pa.array([task << 32 | done >> SLICE_BITS] * len(written), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("held_out"), number, pa.array(written, pa.binary())],
+                ["doc_id", "held_out", "slice", "written"],
+            )
+            done += sum(map(len, written))
+
+    written = materialize(
+        docs.select("doc_id", held_out.alias("held_out"), "text")
+        .mapInArrow(write, f"doc_id {id_type}, held_out boolean, slice long, written binary")
+        .withColumn("row", F.monotonically_increasing_id()),
+        "written-texts",
+    )
+    scores = score_texts(written)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = frequent.value
-        task = TaskContext.get().partitionId()
-        for nth, part in enumerate(slices(batches)):
-            texts = text_bytes(part.column("text"))
+        for part in slices(batches, "written", _PIECE):
             rows = []
-            for words in _token_hashes(texts):
+            for words in _token_hashes(part.column("written").to_pylist()):
                 at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 found = known[at] == words if len(known) else np.zeros(len(words), bool)
                 rows.append((len(words), int(found.sum()), float(logs[at[found]].sum()), words[~found]))
             n, n_known, log_sum, rare = zip(*rows)
-            written = [canonical(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("doc_id"), part.column("held_out"), pa.array(n, pa.int64()), pa.array(n_known, pa.int64()),
-                    pa.array(log_sum, pa.float64()), pa.array(rare, pa.list_(pa.int64())),
-                    pa.array([task << 32 | nth] * len(texts), pa.int64()), pa.array(written, pa.binary()),
+                    *(part.column(c) for c in ("row", "doc_id", "held_out", "n_bytes")), pa.array(n, pa.int64()),
+                    pa.array(n_known, pa.int64()), pa.array(log_sum, pa.float64()), pa.array(rare, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "held_out", "n_tokens", "n_known", "log_sum", "rare", "slice", "written"],
+                ["row", "doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "log_sum", "rare"],
             )
 
-    written = materialize(
-        docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
+    # The words are looked up after the texts are scored, so that the disks never hold both steps.
+    sized = materialize(
+        written.select("row", "doc_id", "held_out", F.octet_length("written").alias("n_bytes"), "written").mapInArrow(
             run,
-            f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, log_sum double, "
-            "rare array<long>, slice long, written binary",
-        ).withColumn("row", F.monotonically_increasing_id()),
-        "written-texts",
+            f"row long, doc_id {id_type}, held_out boolean, n_bytes int, n_tokens long, n_known long, log_sum double, "
+            "rare array<long>",
+        ),
+        "text-tokens",
     )
+    release(written)
     # Rare tokens find their counts by a join; unseen ones add log10(0 + 1) = 0.
     rare = (
-        written.select("row", F.explode("rare").alias("token")).join(counts, "token")
+        sized.select("row", F.explode("rare").alias("token")).join(counts, "token")
         .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_log"))
     )
-    sized = written.withColumn("n_bytes", F.octet_length("written")).drop("rare", "written")
-    joined = sized.join(score_texts(written), "row").join(rare, "row", "left")
+    joined = sized.drop("rare").join(scores, "row").join(rare, "row", "left")
     unit = float(np.log10(tokens + kinds + 1))
     return joined.select(
         "doc_id", "held_out", "n_tokens",

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swapyard.llm import decontamination, exact_dedup, jaccard_join
-from swapyard.llm.context_tree import score_documents, weigh_grams
+from swapyard.llm.context_tree import count_grams, score_documents, sum_grams, weigh_grams
 from swapyard.llm.cotraining import find_faults
 from swapyard.llm.decontamination import find_contamination
 from swapyard.llm.exact_dedup import find_exact_copies, split_buckets
@@ -321,6 +321,25 @@ def test_tree_learns_rare_passages_of_a_large_corpus(spark):
     assert found[-1].bits_per_byte < 0.7 * found[-2].bits_per_byte
 
 
+def test_grams_are_stored_in_few_bytes(spark, tmp_path):
+    from tests.llm.conftest import prose
+
+    words, rng = prose(1, 400).split(), random.Random(3)
+    texts = [" ".join(rng.choices(words, k=500)).encode() + b"\n" for _ in range(60)]
+    rows = [(i // 20, i % 5 == 0, bytearray(t)) for i, t in enumerate(texts)]
+    count_grams(spark.createDataFrame(rows, "slice long, held_out boolean, written binary")).write.parquet(str(tmp_path / "grams"))
+    seen, distinct = Counter(), set()
+    for number, held_out, text in rows:
+        padded = b"\n" * 5 + text
+        for at in range(5, len(padded)):
+            gram = int.from_bytes(padded[at - 5 : at][::-1] + padded[at : at + 1], "big")
+            distinct.add((number, gram))
+            seen[gram] += not held_out
+    size = sum(f.stat().st_size for f in (tmp_path / "grams").glob("*.parquet"))
+    assert size < 5 * len(distinct)
+    assert {r.gram: r.n for r in sum_grams(spark.read.parquet(str(tmp_path / "grams"))).collect()} == seen
+
+
 def test_faults_are_learned(spark, no_docs):
     from tests.llm.conftest import prose
 
